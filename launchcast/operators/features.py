@@ -140,7 +140,7 @@ def request_features_of(requests: DataFrame, as_of: str, n_days: int = WINDOW_DA
         return F.when(c.isNull() | F.isnan(c), F.lit(REQUEST_DEFAULTS[name])).otherwise(c)
 
     return staged.select(
-        *[c for c in requests.columns],
+        *[c for c in requests.columns if c not in FEATURES],
         "valid",
         *[guarded(F.col(f"day{d}_audience"), f"day{d}_audience") for d in range(1, n_days + 1)],
         guarded(F.year("_launch").cast("int"), "open_year"),

@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 import datetime as dt
+import decimal
 import math
 import os
 
 import duckdb
-import pandas as pd
 
 TABLES = ["chart_rows", "chart_payloads", "forecast_requests", "search_trials",
           "loss_history", "holdout_predictions", "model_bundles", "bundle_layers"]
@@ -29,24 +29,17 @@ def _norm(v):
         if math.isnan(v):
             return "NaN"
         return v
-    if hasattr(v, "tolist"):
-        v = v.tolist()
+    if isinstance(v, decimal.Decimal):
+        return float(v)
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
-    if isinstance(v, pd.Timestamp):
-        v = v.to_pydatetime().replace(tzinfo=None)
     if isinstance(v, dt.datetime) and v.time() == dt.time(0):
         return v.date()
     return v
 
 
-def rows_of(df: pd.DataFrame) -> list[tuple]:
-    out = []
-    for rec in df.itertuples(index=False):
-        out.append(tuple(_norm(None if (not isinstance(x, (list, tuple)) and not hasattr(x, "tolist")
-                                        and pd.isna(x) and not isinstance(x, float)) else x)
-                         for x in rec))
-    return out
+def rows_of(records) -> list[tuple]:
+    return [tuple(_norm(x) for x in rec) for rec in records]
 
 
 def _close(a, b, tol: float) -> bool:
@@ -63,16 +56,17 @@ def _key(row):
     return tuple((0, "") if v is None else (1, str(v)) for v in row)
 
 
-def assert_same(spark_df, con: duckdb.DuckDBPyConnection, sql: str, tol: float = 1e-9,
-                columns: list[str] | None = None) -> int:
-    """Spark rows equal the SQL rows as multisets (floats within ``tol``); returns count."""
-    got_pd = spark_df.toPandas()
-    want_pd = con.execute(sql).fetchdf()
-    cols = columns or list(got_pd.columns)
-    assert list(want_pd.columns) == list(got_pd.columns) or columns, (
-        f"columns differ: {list(got_pd.columns)} vs {list(want_pd.columns)}")
-    got = sorted(rows_of(got_pd[cols]), key=_key)
-    want = sorted(rows_of(want_pd[cols]), key=_key)
+def assert_same(spark_df, con: duckdb.DuckDBPyConnection, sql: str, tol: float = 1e-9) -> int:
+    """Spark rows equal the SQL rows as multisets (floats within ``tol``); returns count.
+
+    Rows are compared as collected values, so null and NaN stay distinct.
+    """
+    got_cols = spark_df.columns
+    got = sorted(rows_of(tuple(r) for r in spark_df.collect()), key=_key)
+    cur = con.execute(sql)
+    want_cols = [d[0] for d in cur.description]
+    want = sorted(rows_of(cur.fetchall()), key=_key)
+    assert want_cols == got_cols, f"columns differ: {got_cols} vs {want_cols}"
     assert len(got) == len(want), f"row counts differ: spark {len(got)} vs sql {len(want)}"
     bad = [(g, w) for g, w in zip(got, want) if not _close(g, w, tol)]
     assert not bad, f"{len(bad)} rows differ, first: {bad[:3]}"
