@@ -102,3 +102,9 @@ def log_target_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def predicted_vs_actual_job(spark: SparkSession, folder: str) -> DataFrame:
     return evaluation.predicted_vs_actual(_holdout(spark, folder))
+
+
+def parameter_importance_job(spark: SparkSession, folder: str) -> DataFrame:
+    from launchcast.operators.importance import parameter_importance
+
+    return parameter_importance(_trials(spark, folder))
