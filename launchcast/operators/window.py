@@ -171,3 +171,67 @@ def wide_window_table(chart: DataFrame, n_days: int = WINDOW_DAYS,
 def attach_label(chart: DataFrame, n_days: int = WINDOW_DAYS) -> DataFrame:
     """The 41-column wide window table: pivoted opening week plus lifetime label."""
     return wide_window_table(chart, n_days)
+
+
+def _cell(d: int, suffix: str) -> str:
+    return f"_{d}_{suffix}"
+
+
+def film_state(chart: DataFrame, n_days: int = WINDOW_DAYS) -> DataFrame:
+    """Mergeable per-film summary of raw rows: first copy per window day, first row, label.
+
+    Keeping each cell's line number makes two summaries mergeable by the same rule
+    (lowest line number wins, label is the larger), so a film's features can be
+    updated from new rows without rereading the old ones.
+    """
+    rows = aligned_rows(chart, (trimmed_day_text("openDt").alias("open_text"),))
+    in_window = F.when(F.col("day_offset") <= n_days, F.col("line_no"))
+    aggs = [
+        F.min(in_window).alias("first_line"),
+        F.min_by("movieNm", in_window).alias("movieNm"),
+        F.min_by("open_text", in_window).alias("openDt"),
+        F.min_by("launch_date", in_window).alias("launch_date"),
+        F.max("audiAcc").alias("label"),
+    ]
+    for d in range(1, n_days + 1):
+        on_day = F.when(F.col("day_offset") == d, F.col("line_no"))
+        aggs.append(F.min(on_day).alias(f"_{d}_line"))
+        for source, suffix in PIVOT_MEASURES:
+            aggs.append(F.min_by(source, on_day).alias(_cell(d, suffix)))
+    return rows.groupBy("movieCd").agg(*aggs)
+
+
+def merge_film_states(states: DataFrame, n_days: int = WINDOW_DAYS) -> DataFrame:
+    """Combine several summaries of the same films into one row per film."""
+    aggs = [
+        F.min("first_line").alias("first_line"),
+        F.min_by("movieNm", "first_line").alias("movieNm"),
+        F.min_by("openDt", "first_line").alias("openDt"),
+        F.min_by("launch_date", "first_line").alias("launch_date"),
+        F.max("label").alias("label"),
+    ]
+    for d in range(1, n_days + 1):
+        line = f"_{d}_line"
+        aggs.append(F.min(line).alias(line))
+        for _, suffix in PIVOT_MEASURES:
+            aggs.append(F.min_by(_cell(d, suffix), line).alias(_cell(d, suffix)))
+    return states.groupBy("movieCd").agg(*aggs)
+
+
+def wide_from_state(state: DataFrame, n_days: int = WINDOW_DAYS) -> DataFrame:
+    """The wide window table of the complete, labelled films of a summary."""
+    complete = F.lit(True)
+    for d in range(1, n_days + 1):
+        complete = complete & F.col(f"_{d}_line").isNotNull()
+    cells = []
+    for d in range(1, n_days + 1):
+        for source, suffix in PIVOT_MEASURES:
+            value = F.col(_cell(d, suffix)).cast("long")
+            if source != "audiCnt":
+                value = F.coalesce(value, F.lit(0).cast("long"))
+            cells.append(value.alias(f"day{d}_{suffix}"))
+    kept = _with_year_month(state.where(complete & F.col("label").isNotNull()))
+    return kept.select(
+        "movieCd", "movieNm", "openDt", *cells, "open_year", "open_month",
+        F.col("label").cast("long").alias("target_audience"),
+    )
