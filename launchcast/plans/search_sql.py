@@ -13,7 +13,7 @@ trials AS (
   SELECT search_id, stage, trial, {', '.join(f'arg_max({c}, {_ORDER}) AS {c}' for c in _LOGGED)},
          max(logged_at) AS logged_at
   FROM search_trials GROUP BY search_id, stage, trial),
-good AS (SELECT * FROM trials WHERE val_mae IS NOT NULL AND NOT isnan(val_mae))
+good AS (SELECT * FROM trials WHERE val_mae IS NOT NULL AND NOT (CAST(val_mae AS VARCHAR) IN ('nan', '-nan')))
 """
 
 _RANKED = f"""
@@ -182,7 +182,7 @@ best AS (SELECT search_id, val_mae, stage, trial FROM (
            FROM good) WHERE r = 1),
 per AS (SELECT search_id, count(*) FILTER (WHERE stage = 1) AS stage1_trials,
                count(*) FILTER (WHERE stage = 2) AS stage2_trials, count(*) AS n_trials,
-               count(*) FILTER (WHERE val_mae IS NULL OR isnan(val_mae)) AS diverged,
+               count(*) FILTER (WHERE val_mae IS NULL OR (CAST(val_mae AS VARCHAR) IN ('nan', '-nan'))) AS diverged,
                sum(time_seconds) AS total_seconds
         FROM trials GROUP BY 1)
 SELECT p.search_id, p.stage1_trials, p.stage2_trials, r.n_rows - p.n_trials AS repeated_rows,
@@ -201,7 +201,7 @@ EPOCH_LOSSES = f"WITH {_EPOCHS} SELECT search_id, epoch, train_loss, val_loss FR
 
 STOPPING_POINTS = f"""
 WITH {_EPOCHS},
-w AS (SELECT *, CASE WHEN isnan(val_loss) THEN NULL ELSE val_loss END AS v,
+w AS (SELECT *, CASE WHEN (CAST(val_loss AS VARCHAR) IN ('nan', '-nan')) THEN NULL ELSE val_loss END AS v,
              row_number() OVER (PARTITION BY search_id ORDER BY epoch) AS idx FROM epochs),
 p AS (SELECT *, min(v) OVER (PARTITION BY search_id ORDER BY epoch
                              ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior FROM w),
@@ -218,7 +218,7 @@ SELECT c.search_id,
 FROM c JOIN s USING (search_id) WHERE c.idx <= s.stop_idx GROUP BY c.search_id, s.epochs_logged
 """
 
-_METRIC_GUARD = "CASE WHEN count(*) FILTER (WHERE {used} isnan(predicted)) > 0 THEN NULL ELSE {v} END"
+_METRIC_GUARD = "CASE WHEN count(*) FILTER (WHERE {used} (CAST(predicted AS VARCHAR) IN ('nan', '-nan'))) > 0 THEN NULL ELSE {v} END"
 
 _MAE = _METRIC_GUARD.format(used="", v="avg(abs(actual - predicted))")
 _MAPE = _METRIC_GUARD.format(
@@ -240,19 +240,19 @@ FROM holdout_predictions GROUP BY 1, 2
 
 LOG_SCALE = """
 SELECT search_id, movieCd, split, actual, ln(1 + actual) AS actual_log,
-       CASE WHEN predicted >= 0 AND NOT isnan(predicted) THEN ln(1 + predicted) END AS predicted_log,
-       CASE WHEN predicted >= 0 AND NOT isnan(predicted) THEN greatest(0.0, exp(ln(1 + predicted)) - 1) END
+       CASE WHEN predicted >= 0 AND NOT (CAST(predicted AS VARCHAR) IN ('nan', '-nan')) THEN ln(1 + predicted) END AS predicted_log,
+       CASE WHEN predicted >= 0 AND NOT (CAST(predicted AS VARCHAR) IN ('nan', '-nan')) THEN greatest(0.0, exp(ln(1 + predicted)) - 1) END
          AS back
 FROM holdout_predictions
 """
 
 TEST_SCATTER = """
 WITH t AS (SELECT search_id, movieCd, actual / 10000.0 AS actual_10k,
-                  CASE WHEN NOT isnan(predicted) THEN predicted / 10000.0 END AS predicted_10k
+                  CASE WHEN NOT (CAST(predicted AS VARCHAR) IN ('nan', '-nan')) THEN predicted / 10000.0 END AS predicted_10k
            FROM holdout_predictions WHERE split = 'test'),
 m AS (SELECT search_id,
              greatest(max(actual) / 10000.0,
-                      coalesce(max(predicted) FILTER (WHERE NOT isnan(predicted)) / 10000.0,
+                      coalesce(max(predicted) FILTER (WHERE NOT (CAST(predicted AS VARCHAR) IN ('nan', '-nan'))) / 10000.0,
                                max(actual) / 10000.0)) AS axis_max
       FROM holdout_predictions WHERE split = 'test' GROUP BY 1)
 SELECT t.search_id, movieCd, actual_10k, predicted_10k, axis_max FROM t JOIN m USING (search_id)
