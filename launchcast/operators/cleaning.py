@@ -103,9 +103,8 @@ def funnel_reason(n_days: int = WINDOW_DAYS) -> Column:
 
 def cleaning_funnel(chart: DataFrame, n_days: int = WINDOW_DAYS) -> DataFrame:
     """Rows per cleaning outcome; all five reasons present, zero counts included."""
-    spark = chart.sparkSession
-    counted = chart.select(funnel_reason(n_days).alias("reason")).groupBy("reason").count()
-    reasons = spark.createDataFrame([(r,) for r in REASONS], "reason string")
-    return reasons.join(F.broadcast(counted), "reason", "left").select(
-        "reason", F.coalesce(F.col("count"), F.lit(0)).cast("long").alias("rows")
+    reason = chart.select(funnel_reason(n_days).alias("reason"))
+    counts = reason.agg(*[F.count_if(F.col("reason") == r).alias(r) for r in REASONS])
+    return counts.unpivot([], REASONS, "reason", "rows").select(
+        "reason", F.col("rows").cast("long").alias("rows")
     )
