@@ -47,18 +47,30 @@ def parse_dates(chart: DataFrame) -> DataFrame:
     """Complete rows whose chart day and launch date are both valid days."""
     dated = chart.where(_complete()).select(
         "line_no", "movieCd",
-        valid_day("date").alias("obs_date"), valid_day("openDt").alias("launch_date"),
+        parsed_once(valid_day("date").alias("obs_date"), valid_day("openDt").alias("launch_date")),
     )
     return dated.where(F.col("obs_date").isNotNull() & F.col("launch_date").isNotNull())
 
 
+def parsed_once(*columns: Column) -> Column:
+    """The given parsed columns as generated columns of a one-row ``inline``.
+
+    Catalyst pushes a filter on a projected expression below the projection by
+    inlining it, so a filter on parsed dates would parse them again. Filters on
+    generated columns stay above the generator, so each value is parsed once per row.
+    """
+    return F.inline(F.array(F.struct(*columns)))
+
+
 def _typed(chart: DataFrame, extra: tuple[str | Column, ...] = ()) -> DataFrame:
     """Complete rows with parsed dates, day offset and numeric measures."""
     return chart.where(_complete()).select(
         "line_no", "movieCd", "movieNm", *extra,
-        valid_day("date").alias("obs_date"),
-        valid_day("openDt").alias("launch_date"),
-        *[number(m).alias(m) for m in MEASURES],
+        parsed_once(
+            valid_day("date").alias("obs_date"),
+            valid_day("openDt").alias("launch_date"),
+            *[number(m).alias(m) for m in MEASURES],
+        ),
     ).withColumn(
         "day_offset", (F.datediff("obs_date", "launch_date") + 1).cast("int")
     )
@@ -87,13 +99,27 @@ def first_n_days(chart: DataFrame, n_days: int = WINDOW_DAYS) -> DataFrame:
     return align_to_launch(chart).where(F.col("day_offset") <= n_days)
 
 
-def funnel_reason(n_days: int = WINDOW_DAYS) -> Column:
+def funnel_reasons(chart: DataFrame, n_days: int = WINDOW_DAYS) -> DataFrame:
+    """One ``reason`` per raw row, each value parsed once."""
+    parsed = chart.select(parsed_once(
+        _complete().alias("_complete"),
+        valid_day("date").alias("_obs"),
+        valid_day("openDt").alias("_launch"),
+    ))
+    return parsed.select(
+        funnel_reason(n_days, F.col("_complete"), F.col("_obs"), F.col("_launch")).alias("reason")
+    )
+
+
+def funnel_reason(n_days: int = WINDOW_DAYS, complete: Column | None = None,
+                  obs: Column | None = None, launch: Column | None = None) -> Column:
     """The first cleaning rule a raw row fails, or where it lands if kept."""
-    obs = valid_day("date")
-    launch = valid_day("openDt")
+    complete = _complete() if complete is None else complete
+    obs = valid_day("date") if obs is None else obs
+    launch = valid_day("openDt") if launch is None else launch
     offset = F.datediff(obs, launch) + 1
     return (
-        F.when(~_complete(), "missing_field")
+        F.when(~complete, "missing_field")
         .when(obs.isNull() | launch.isNull(), "bad_date")
         .when(offset < 1, "pre_launch")
         .when(offset <= n_days, "in_window")
@@ -103,7 +129,7 @@ def funnel_reason(n_days: int = WINDOW_DAYS) -> Column:
 
 def cleaning_funnel(chart: DataFrame, n_days: int = WINDOW_DAYS) -> DataFrame:
     """Rows per cleaning outcome; all five reasons present, zero counts included."""
-    reason = chart.select(funnel_reason(n_days).alias("reason"))
+    reason = funnel_reasons(chart, n_days)
     counts = reason.agg(*[F.count_if(F.col("reason") == r).alias(r) for r in REASONS])
     return counts.unpivot([], REASONS, "reason", "rows").select(
         "reason", F.col("rows").cast("long").alias("rows")

@@ -165,7 +165,7 @@ def best_trials(spark: SparkSession, run_dir: str) -> DataFrame | None:
 def stream_cleaning_funnel(spark: SparkSession, chart_stream: DataFrame, run_dir: str,
                            **kw) -> StreamingQuery:
     """Running rows per cleaning outcome (a stateful streaming aggregation)."""
-    counts = chart_stream.select(cleaning.funnel_reason().alias("reason")).groupBy("reason").count()
+    counts = cleaning.funnel_reasons(chart_stream).groupBy("reason").count()
     table = VersionedTable(spark, f"{run_dir}/counts")
 
     def handle(batch: DataFrame, epoch: int) -> None:
