@@ -2,7 +2,7 @@
 
 import pytest
 
-from launchcast.plans import chart_sql, ingest_sql, requests_sql, search_sql
+from launchcast.plans import chart_sql, ingest_sql, models_sql, requests_sql, search_sql
 from launchcast.plans import features as fj
 from launchcast.plans import ingest as ij
 from launchcast.plans import models as mj
@@ -53,6 +53,7 @@ CASES = [
     (sj.log_target_job, search_sql.LOG_SCALE),
     (sj.predicted_vs_actual_job, search_sql.TEST_SCATTER),
     (mj.request_quarantine_job, requests_sql.UNSCORABLE_REQUESTS),
+    (mj.model_round_trip_job, models_sql.BUNDLE_CHECKS),
 ]
 
 
