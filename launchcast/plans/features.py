@@ -53,8 +53,8 @@ def build_feature_table(spark: SparkSession, chart: DataFrame, out_dir: str,
 
 
 def chart_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """The stored raw daily chart with every column as text."""
-    return read_table(spark, folder, "chart_rows")
+    """The stored raw daily chart with every column as text, spread for parsing."""
+    return read_table(spark, folder, "chart_rows", spread_scan=True)
 
 
 def build_feature_table_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,6 +16,10 @@ def spread(df: DataFrame) -> DataFrame:
     return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """The Parquet table ``name`` stored under ``folder``."""
-    return spread(spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet"))
+def read_table(spark: SparkSession, folder: str, name: str, spread_scan: bool = False) -> DataFrame:
+    """The Parquet table ``name`` stored under ``folder``.
+
+    ``spread_scan`` is for jobs whose per-row parsing outweighs a small shuffle.
+    """
+    df = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    return spread(df) if spread_scan else df
