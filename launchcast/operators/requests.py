@@ -19,7 +19,7 @@ def quarantine_reason(known_bundles: DataFrame, requests: DataFrame, as_of: str,
     missing_day = F.lit(False)
     for d in range(1, n_days + 1):
         missing_day = missing_day | F.col(f"day{d}").isNull()
-    known = F.broadcast(known_bundles.select("bundle_id").distinct().withColumn("_known", F.lit(True)))
+    known = known_bundles.select("bundle_id").distinct().withColumn("_known", F.lit(True))
     tagged = requests.join(known, "bundle_id", "left")
     reason = (
         F.when(missing_day, "missing_day")
