@@ -82,7 +82,11 @@ def stretches(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, ...]:
 
 
 def _pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The stretches of all texts, long texts piece by piece."""
+    """The stretches of all texts, long texts piece by piece.
+
+    Those that repeat one of the same piece are settled at once (``later``) and dealt out
+    evenly, so a passage that most documents have does not gather in one task.
+    """
     held, size = [], 0
     for batch in batches:
         for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
@@ -101,26 +105,44 @@ def _pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _picked(held: list[tuple[int, int, pa.Buffer]]) -> pa.RecordBatch:
     doc_ids, offsets, parts = zip(*held)
     starts = np.cumsum([0, *(part.size for part in parts)])
-    first, length, gram, whole = stretches(np.frombuffer(b"".join(parts), np.uint8), starts)
-    of = np.searchsorted(starts, first, side="right") - 1
+    at, length, gram, whole = stretches(np.frombuffer(b"".join(parts), np.uint8), starts)
+    of = np.searchsorted(starts, at, side="right") - 1
+    doc_id, first = np.array(doc_ids, np.int64)[of], at - starts[of] + np.array(offsets, np.int64)[of]
+    order = np.lexsort((first, doc_id, whole, gram))
+    doc_id, first, length, gram, whole = (column[order] for column in (doc_id, first, length, gram, whole))
+    later = _repeats_earlier(gram, whole, doc_id, first)
     return pa.record_batch({
-        "gram": gram, "whole": whole.astype(np.int32, casting="unsafe"), "doc_id": np.array(doc_ids, np.int64)[of],
-        "first": (first - starts[of] + np.array(offsets, np.int64)[of]).astype(np.int32), "length": length.astype(np.int32)})
+        "gram": np.where(later, doc_id ^ at[order] << 32, gram), "whole": whole.astype(np.int32, casting="unsafe"),
+        "doc_id": doc_id, "first": first.astype(np.int32), "length": length.astype(np.int32), "later": pa.array(later)})
+
+
+def _repeats_earlier(gram: np.ndarray, whole: np.ndarray, doc_id: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """Whether each of the sorted stretches equals one further ahead in the corpus.
+
+    A stretch stored twice, at the same place of the same document, does not repeat itself.
+    """
+    if not len(gram):
+        return np.empty(0, bool)
+    new = np.r_[True, (gram[1:] != gram[:-1]) | (whole[1:] != whole[:-1])]
+    earliest = np.flatnonzero(new)[np.cumsum(new) - 1]
+    return (doc_id != doc_id[earliest]) | (first != first[earliest])
 
 
 def _settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Stretches that repeat an earlier one whole (``gram`` null), and those still to compare."""
     for table in whole_groups(batches, "gram"):
+        known = table.filter(table["later"])
+        table = table.filter(pc.invert(table["later"]))
         gram, whole, doc_id, first = (table[name].to_numpy() for name in ("gram", "whole", "doc_id", "first"))
-        new_gram = np.r_[True, gram[1:] != gram[:-1]]
-        new_whole = new_gram | np.r_[True, whole[1:] != whole[:-1]]
-        earliest = np.flatnonzero(new_whole)[np.cumsum(new_whole) - 1]
-        again = (doc_id == doc_id[earliest]) & (first == first[earliest]) & ~new_whole  # the same row stored twice
-        group = np.cumsum(new_gram) - 1
-        differing = np.bincount(group, weights=new_whole)[group] > 1
-        kept = np.flatnonzero(~again & (~new_whole | differing))
-        found = table.select(["doc_id", "first", "length"]).take(kept)
-        yield from found.append_column("gram", pa.array(gram[kept], mask=~new_whole[kept])).combine_chunks().to_batches()
+        later = _repeats_earlier(gram, whole, doc_id, first)
+        leads = np.r_[True, (gram[1:] != gram[:-1]) | (whole[1:] != whole[:-1])][:len(gram)]
+        group = np.cumsum(np.r_[True, gram[1:] != gram[:-1]][:len(gram)]) - 1
+        differing = np.bincount(group, weights=leads)[group] > 1
+        kept = np.flatnonzero(later | leads & differing)
+        span = ["doc_id", "first", "length"]
+        yield from known.select(span).append_column("gram", pa.nulls(len(known), pa.int64())).combine_chunks().to_batches()
+        found = table.select(span).take(kept)
+        yield from found.append_column("gram", pa.array(gram[kept], mask=later[kept])).combine_chunks().to_batches()
 
 
 def suffix_order(data: np.ndarray, length: int) -> np.ndarray:
@@ -194,7 +216,7 @@ def repeated_stretches(docs: DataFrame) -> DataFrame:
     root = work_dir(spark, "repeats")
     texts = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select("doc_id", "text")
     span = "doc_id long, first int, length int"
-    (texts.mapInArrow(_pick, "gram long, whole int, " + span)
+    (texts.mapInArrow(_pick, f"gram long, whole int, {span}, later boolean")
      .repartition("gram").sortWithinPartitions("gram", "whole", "doc_id", "first")
      .mapInArrow(_settle, span + ", gram long").write.parquet(f"{root}/settled"))
     settled = spark.read.parquet(f"{root}/settled")
