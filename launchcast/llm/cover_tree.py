@@ -1,7 +1,7 @@
 """Exact links between embeddings of high cosine similarity, found with cover trees.
 
 Vectors are dealt by hash into shards of bounded size. Each shard gets a cover tree: nested
-levels of centres whose covering radii halve, down to one eighth. Every pair of shards is
+levels of centres whose covering radii halve, from one half to one eighth. Every pair of shards is
 then traversed together, and two nodes are dropped as soon as the distance of their
 centres less both covering radii exceeds the threshold distance. Each task holds two shards.
 """
@@ -20,7 +20,8 @@ from launchcast.llm.runs import whole_groups
 from launchcast.session import work_dir
 from launchcast.sources.tables import read_table
 
-RADII = (1.0, 0.5, 0.25, 0.125)
+#: Above one half, nodes are too wide to be told apart at the distances that matter here.
+RADII = (0.5, 0.25, 0.125)
 #: Covers rounding in distances, so that no pair at the threshold is pruned.
 SLACK = 1e-6
 
