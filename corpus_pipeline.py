@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from launchcast.llm.bpe_codec import decode_column, encode_documents
+from launchcast.llm.bpe_codec import encode_documents
 from launchcast.llm.decontamination import contamination_report
 from launchcast.llm.language_id import UNDETERMINED, fit_classifier, language_column
 from launchcast.llm.repeats import remove_repeats
@@ -54,7 +54,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> D
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Adds ``token_ids``, ``n_tokens`` and ``decoded``, the text as the vocabulary spells it."""
     vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return encode_documents(docs, vocabulary).withColumn("decoded", decode_column(spark, F.col("token_ids"), vocabulary))
+    return encode_documents(docs, vocabulary)
 
 
 STAGES = [

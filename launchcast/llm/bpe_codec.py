@@ -79,45 +79,40 @@ def normalise(text: str) -> str:
     return unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
 
 
-def encode_column(spark: SparkSession, text: Column, vocabulary: str) -> Column:
-    """Packed token ids of ``text``; null and empty texts give no bytes."""
-    codec = spark.sparkContext.broadcast(Codec(vocabulary))
-
-    @F.pandas_udf("binary")
-    def encode(texts: pd.Series) -> pd.Series:
-        return texts.map(codec.value.encode)
-
-    return encode(F.coalesce(text, F.lit("")))
+def coded_column(spark: SparkSession, text: Column, vocabulary: str) -> Column:
+    """Struct of ``token_ids``, packed, and ``decoded``, the text those ids stand for.
 
-
-def decode_column(spark: SparkSession, ids: Column, vocabulary: str) -> Column:
-    """Text of packed token ids, as the vocabulary spells it."""
+    Both come from one pass, so each task needs one Python worker. Null and empty texts have
+    no ids.
+    """
     codec = spark.sparkContext.broadcast(Codec(vocabulary))
 
-    @F.pandas_udf("string")
-    def decode(packed: pd.Series) -> pd.Series:
-        return packed.map(codec.value.decode)
+    @F.pandas_udf("token_ids binary, decoded string")
+    def code(texts: pd.Series) -> pd.DataFrame:
+        ids = texts.map(codec.value.encode)
+        return pd.DataFrame({"token_ids": ids, "decoded": ids.map(codec.value.decode)})
 
-    return decode(ids)
+    return code(F.coalesce(text, F.lit("")))
 
 
 def encode_documents(docs: DataFrame, vocabulary: str) -> DataFrame:
-    """``docs`` with ``token_ids`` (packed, little-endian 32-bit) and ``n_tokens``.
+    """``docs`` with ``token_ids`` (packed, little-endian 32-bit), ``n_tokens`` and ``decoded``.
 
-    Rows and other columns stay as they are; a column of ``docs`` with one of the two names
-    is replaced. A null or empty text has no tokens.
+    ``decoded`` is the text as the vocabulary spells it. Rows and other columns stay as they
+    are; a column of ``docs`` with one of the three names is replaced. A null or empty text has
+    no tokens.
     """
-    ids = encode_column(docs.sparkSession, F.col("text"), vocabulary)
-    return docs.withColumn("token_ids", ids).withColumn(
-        "n_tokens", (F.octet_length("token_ids") / 4).cast("long"))
+    coded = coded_column(docs.sparkSession, F.col("text"), vocabulary)
+    kept = [c for c in docs.columns if c not in ("token_ids", "n_tokens", "decoded")]
+    return docs.select(*kept, coded.alias("_coded")).select(
+        *kept, "_coded.token_ids", (F.octet_length("_coded.token_ids") / 4).cast("long").alias("n_tokens"), "_coded.decoded")
 
 
 def encoding_digest(docs: DataFrame, vocabulary: str) -> DataFrame:
     """Encode, decode and fingerprint every document, for comparing corpora across runs."""
-    encoded = encode_documents(docs.select("doc_id", "text"), vocabulary)
-    decoded = decode_column(docs.sparkSession, F.col("token_ids"), vocabulary)
-    return encoded.select("doc_id", "n_tokens", F.sha2("token_ids", 256).alias("ids_sha256"),
-                          F.sha2(decoded.cast("binary"), 256).alias("decoded_sha256"))
+    return encode_documents(docs.select("doc_id", "text"), vocabulary).select(
+        "doc_id", "n_tokens", F.sha2("token_ids", 256).alias("ids_sha256"),
+        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
 
 
 def encoding_digest_job(spark: SparkSession, folder: str, vocabulary: str | None = None) -> DataFrame:

@@ -58,7 +58,7 @@ class KernelClassifier:
     def score(self, texts: list[str], block: int = 256) -> np.ndarray:
         """A value per text and language, near 1 for the text's language and -1 for others."""
         if self._column is None:  # built once per worker: the column of each code, the last for unknown ones
-            self._column = np.full(_CODES, len(self.codes), np.int32)
+            self._column = np.full(_CODES, len(self.codes), np.min_scalar_type(len(self.codes)))
             self._column[self.codes] = np.arange(len(self.codes))
         out = []
         for start in range(0, len(texts), block):

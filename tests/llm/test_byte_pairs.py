@@ -69,4 +69,4 @@ def test_empty_table_and_kept_columns(spark):
     counting, encoding = paths()
     docs = spark.createDataFrame([], "doc_id long, text string, lang string")
     assert count_tokens(docs, counting).count() == 0
-    assert encode_documents(docs, encoding).columns == ["doc_id", "text", "lang", "token_ids", "n_tokens"]
+    assert encode_documents(docs, encoding).columns == ["doc_id", "text", "lang", "token_ids", "n_tokens", "decoded"]
