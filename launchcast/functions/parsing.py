@@ -16,9 +16,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A decimal numeral: optional sign, digits, optional fraction, optional exponent.
-NUMERAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+NUMERAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 # A compact calendar day before the calendar check.
-DAY_PATTERN = r"^[0-9]{8}$"
+DAY_PATTERN = r"^[0-9]{8}\z"
 
 
 def _col(c: str | Column) -> Column:

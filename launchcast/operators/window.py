@@ -107,7 +107,7 @@ def entity_attributes(chart: DataFrame, n_days: int = WINDOW_DAYS) -> DataFrame:
 def lifetime_label(chart: DataFrame) -> DataFrame:
     """Highest cumulative audience per film over all aligned rows (repeats included)."""
     return aligned_rows(chart).groupBy("movieCd").agg(
-        F.max("audiAcc").cast("long").alias("target_audience")
+        F.max("audiAcc").try_cast("long").alias("target_audience")
     )
 
 
@@ -137,7 +137,7 @@ def _pivot_project(agg: DataFrame, n_days: int) -> DataFrame:
     cells = []
     for d in range(1, n_days + 1):
         for source, suffix in PIVOT_MEASURES:
-            value = F.col(f"_{d}_{suffix}").cast("long")
+            value = F.col(f"_{d}_{suffix}").try_cast("long")
             if source != "audiCnt":
                 value = F.coalesce(value, F.lit(0).cast("long"))
             cells.append(value.alias(f"day{d}_{suffix}"))
@@ -226,12 +226,12 @@ def wide_from_state(state: DataFrame, n_days: int = WINDOW_DAYS) -> DataFrame:
     cells = []
     for d in range(1, n_days + 1):
         for source, suffix in PIVOT_MEASURES:
-            value = F.col(_cell(d, suffix)).cast("long")
+            value = F.col(_cell(d, suffix)).try_cast("long")
             if source != "audiCnt":
                 value = F.coalesce(value, F.lit(0).cast("long"))
             cells.append(value.alias(f"day{d}_{suffix}"))
     kept = _with_year_month(state.where(complete & F.col("label").isNotNull()))
     return kept.select(
         "movieCd", "movieNm", "openDt", *cells, "open_year", "open_month",
-        F.col("label").cast("long").alias("target_audience"),
+        F.col("label").try_cast("long").alias("target_audience"),
     )

@@ -34,8 +34,8 @@ def build_feature_table(spark: SparkSession, chart: DataFrame, out_dir: str,
                         n_days: int = WINDOW_DAYS) -> DataFrame:
     """Build and store the wide window table (CSV) and the feature table (Parquet).
 
-    Logs the null profile, the cleaning funnel and the summary. Returns the stored
-    feature table; an empty result is an error.
+    Stores and logs the null profile, the cleaning funnel and the summary beside them.
+    Returns the stored feature table; an empty result is an error.
     """
     require_columns(chart, REQUIRED_RAW, "raw chart")
     wide_path, table_path = f"{out_dir}/wide_window", f"{out_dir}/features"
@@ -45,10 +45,11 @@ def build_feature_table(spark: SparkSession, chart: DataFrame, out_dir: str,
     stored = spark.read.parquet(table_path)
     if stored.isEmpty():
         raise ValueError("feature build produced no films")
-    if log.isEnabledFor(logging.INFO):
-        log.info("null profile: %s", cleaning.null_profile(chart).collect())
-        log.info("cleaning funnel: %s", cleaning.cleaning_funnel(chart, n_days).collect())
-        log.info("summary: %s", profile.summary_stats(stored).collect())
+    reports = {"null_profile": cleaning.null_profile(chart), "cleaning_funnel": cleaning.cleaning_funnel(chart, n_days),
+               "summary": profile.summary_stats(stored)}
+    for name, report in reports.items():
+        report.write.mode("overwrite").parquet(f"{out_dir}/{name}")
+        log.info("%s: %s", name, spark.read.parquet(f"{out_dir}/{name}").collect())
     return stored
 
 

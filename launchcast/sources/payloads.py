@@ -28,9 +28,15 @@ BODY_SCHEMA = T.StructType([
 
 
 def chart_list(body: Column) -> Column:
-    """The response's item list; null for malformed JSON or a body without the envelope."""
-    parsed = F.from_json(body, BODY_SCHEMA, {"mode": "PERMISSIVE"})
-    return parsed.getField("boxOfficeResult").getField("dailyBoxOfficeList")
+    """The response's item list; null for malformed JSON or a body without the envelope.
+
+    The parser stops after one value. The body is therefore read as the only element of a
+    list and as the only field of an object, one of which any further text breaks.
+    """
+    listed = F.from_json(F.concat(F.lit("["), body, F.lit("]")), T.ArrayType(BODY_SCHEMA), {"mode": "PERMISSIVE"})
+    named = F.from_json(F.concat(F.lit('{"body":'), body, F.lit("}")), "body string", {"mode": "PERMISSIVE"})
+    only = F.when((F.size(listed) == 1) & named["body"].isNotNull(), listed[0])
+    return only.getField("boxOfficeResult").getField("dailyBoxOfficeList")
 
 
 def has_envelope(body: Column) -> Column:
