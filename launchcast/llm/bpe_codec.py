@@ -9,12 +9,14 @@ from __future__ import annotations
 import os
 import struct
 import unicodedata
+from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import regex
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from launchcast.llm.byte_pairs import Vocabulary, WordCache, merge_pairs
 from launchcast.sources.tables import read_table
@@ -79,33 +81,34 @@ def normalise(text: str) -> str:
     return unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
 
 
-def coded_column(spark: SparkSession, text: Column, vocabulary: str) -> Column:
-    """Struct of ``token_ids``, packed, and ``decoded``, the text those ids stand for.
+def _code(codec, rows: int = 500):
+    """Adds ids, their number and the decoded text, a few rows at a time to bound memory."""
 
-    Both come from one pass, so each task needs one Python worker. Null and empty texts have
-    no ids.
-    """
-    codec = spark.sparkContext.broadcast(Codec(vocabulary))
-
-    @F.pandas_udf("token_ids binary, decoded string")
-    def code(texts: pd.Series) -> pd.DataFrame:
-        ids = texts.map(codec.value.encode)
-        return pd.DataFrame({"token_ids": ids, "decoded": ids.map(codec.value.decode)})
+    def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, rows):
+                part = batch.slice(start, rows)
+                ids = [codec.value.encode(text.as_py()) for text in part.column("text")]
+                yield (part.append_column("token_ids", pa.array(ids, pa.binary()))
+                       .append_column("n_tokens", pa.array([len(i) // 4 for i in ids], pa.int64()))
+                       .append_column("decoded", pa.array([codec.value.decode(i) for i in ids], pa.string())))
 
-    return code(F.coalesce(text, F.lit("")))
+    return code
 
 
 def encode_documents(docs: DataFrame, vocabulary: str) -> DataFrame:
     """``docs`` with ``token_ids`` (packed, little-endian 32-bit), ``n_tokens`` and ``decoded``.
 
+    ``vocabulary`` is the path of a ``tokenizer.json`` readable by the session; it is broadcast.
     ``decoded`` is the text as the vocabulary spells it. Rows and other columns stay as they
     are; a column of ``docs`` with one of the three names is replaced. A null or empty text has
     no tokens.
     """
-    coded = coded_column(docs.sparkSession, F.col("text"), vocabulary)
-    kept = [c for c in docs.columns if c not in ("token_ids", "n_tokens", "decoded")]
-    return docs.select(*kept, coded.alias("_coded")).select(
-        *kept, "_coded.token_ids", (F.octet_length("_coded.token_ids") / 4).cast("long").alias("n_tokens"), "_coded.decoded")
+    codec = docs.sparkSession.sparkContext.broadcast(Codec(vocabulary))
+    kept = docs.drop("token_ids", "n_tokens", "decoded")
+    schema = T.StructType([*kept.schema.fields, T.StructField("token_ids", T.BinaryType()),
+                           T.StructField("n_tokens", T.LongType()), T.StructField("decoded", T.StringType())])
+    return kept.mapInArrow(_code(codec), schema)
 
 
 def encoding_digest(docs: DataFrame, vocabulary: str) -> DataFrame:

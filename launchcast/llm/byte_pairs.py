@@ -82,7 +82,7 @@ class WordCache(dict):
     Frequent words come early, so they are the ones kept.
     """
 
-    def __init__(self, compute, bound: int = 200_000):
+    def __init__(self, compute, bound: int = 100_000):
         super().__init__()
         self.compute, self.bound = compute, bound
 

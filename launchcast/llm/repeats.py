@@ -30,7 +30,7 @@ from launchcast.sources.tables import read_table
 #: Bytes that must repeat, and bytes of the gram that represents them.
 LENGTH, GRAM = 100, 32
 #: Bytes handled at once when grams are picked.
-PIECE = 2_000_000
+PIECE = 1_000_000
 _BYTE_VALUES = np.random.default_rng(2024).integers(0, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _FACTORS = np.random.default_rng(7).integers(0, 2**63, 8, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -183,7 +183,7 @@ def common_prefix_classes(data: np.ndarray, length: int) -> tuple[np.ndarray, np
 
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Bytes of stretches that repeat an earlier string of ``LENGTH`` bytes."""
-    for table in whole_groups(batches, "gram", rows=15_000):
+    for table in whole_groups(batches, "gram", rows=8_000):
         doc_id, first = table["doc_id"].to_numpy(), table["first"].to_numpy().astype(np.int64)
         parts = table["bytes"].combine_chunks()
         sizes = pc.binary_length(parts).to_numpy().astype(np.int64)
