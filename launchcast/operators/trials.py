@@ -25,20 +25,24 @@ def diverged(c: str = "val_mae") -> Column:
     return F.col(c).isNull() | F.isnan(c)
 
 
-def latest_copy_order(logged_at: str, value: str) -> Column:
-    """Order of repeated log copies: latest first; on a tie, a copy holding ``value``."""
-    micros = F.unix_micros(F.col(logged_at).cast("timestamp"))
-    present = F.when(F.col(value).isNotNull(), 1).otherwise(0)
-    return micros * 2 + present
+def latest_copy(columns: list[str], *losses: str) -> Column:
+    """The log copy that counts, as a struct of ``columns`` and ``logged_at``.
+
+    It is the copy logged last; if several share that time, the one with the lowest loss,
+    where numbers come before NaN and NaN before null.
+    """
+    keys = [F.col("logged_at")]
+    for loss in losses:
+        value = F.col(loss)
+        keys += [F.when(value.isNull(), 0).when(F.isnan(value), 1).otherwise(2), -value]
+    order = F.struct(*[key.alias(f"key{i}") for i, key in enumerate(keys)])
+    return F.max(F.struct(order.alias("order"), F.struct(*columns, "logged_at").alias("copy")))["copy"]
 
 
 def distinct_trials(log: DataFrame) -> DataFrame:
     """One row per trial: the copy logged last."""
-    order = latest_copy_order("logged_at", "val_mae")
-    return log.groupBy(*TRIAL).agg(
-        *[F.max_by(c, order).alias(c) for c in LOGGED],
-        F.max("logged_at").alias("logged_at"),
-    )
+    latest = log.groupBy(*TRIAL).agg(latest_copy(LOGGED, "val_mae").alias("copy"))
+    return latest.select(*TRIAL, "copy.*")
 
 
 def ranked_trials(log: DataFrame) -> DataFrame:
@@ -285,11 +289,10 @@ def search_overview(log: DataFrame) -> DataFrame:
 
 def epoch_losses(history: DataFrame) -> DataFrame:
     """One loss row per (search_id, epoch): the copy logged last."""
-    order = latest_copy_order("logged_at", "val_loss")
-    return history.groupBy("search_id", "epoch").agg(
-        F.max_by("train_loss", order).alias("train_loss"),
-        F.max_by("val_loss", order).alias("val_loss"),
-    )
+    losses = ["train_loss", "val_loss"]
+    latest = history.groupBy("search_id", "epoch").agg(
+        latest_copy(losses, "val_loss", "train_loss").alias("copy"))
+    return latest.select("search_id", "epoch", *[f"copy.{c}" for c in losses])
 
 
 def learning_curve(history: DataFrame) -> DataFrame:
@@ -332,3 +335,24 @@ def early_stopping(history: DataFrame, patience: int = 10) -> DataFrame:
         losses.groupBy("search_id").agg(F.count(F.lit(1)).cast("int").alias("epochs_logged")),
         "search_id",
     ).select("search_id", "best_epoch", "best_val_loss", "stop_epoch", "epochs_logged")
+
+
+def search_cost_forecast(log: DataFrame) -> DataFrame:
+    """Seconds that each search's stage-2 grid will take, from its stage-1 trials.
+
+    A planned trial takes the mean time of the logged trials, times one factor per
+    hyperparameter: how much slower or faster trials with that value were (1 if the value
+    was never logged).
+    """
+    logged = distinct_trials(log).where("stage = 1")
+    base = logged.groupBy("search_id").agg(F.avg("time_seconds").alias("base"))
+    factors = _stack_parameters(logged, ["search_id", "time_seconds"]).groupBy(
+        "search_id", "parameter", "value").agg(F.avg("time_seconds").alias("seconds")).join(base, "search_id").select(
+        "search_id", "parameter", "value", F.try_divide("seconds", "base").alias("factor"))
+    planned = _stack_parameters(stage2_grid(log), ["search_id", "trial"]).join(
+        factors, ["search_id", "parameter", "value"], "left")
+    per_trial = planned.groupBy("search_id", "trial").agg(F.product(F.coalesce("factor", F.lit(1.0))).alias("factor"))
+    seconds = F.col("factor") * F.col("base")
+    return per_trial.join(base, "search_id").groupBy("search_id").agg(
+        F.count(F.lit(1)).alias("planned_trials"), F.sum(seconds).alias("predicted_seconds"),
+        F.max(seconds).alias("longest_seconds"))

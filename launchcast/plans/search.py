@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from launchcast.operators import evaluation, trials
+from launchcast.operators.importance import parameter_importance
+from launchcast.session import work_dir
 from launchcast.sources.tables import read_table
 
 SPLIT_KEY = ["search_id", "split"]
@@ -105,6 +110,37 @@ def predicted_vs_actual_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def parameter_importance_job(spark: SparkSession, folder: str) -> DataFrame:
-    from launchcast.operators.importance import parameter_importance
-
     return parameter_importance(_trials(spark, folder))
+
+
+def search_cost_forecast_job(spark: SparkSession, folder: str) -> DataFrame:
+    return trials.search_cost_forecast(_trials(spark, folder))
+
+
+def publish_search_reports(spark: SparkSession, log: DataFrame, losses: DataFrame,
+                           predictions: DataFrame, out_dir: str) -> DataFrame:
+    """Write every report of the logged searches under ``out_dir``, replacing earlier ones.
+
+    Returns the number of rows of each report for each search.
+    """
+    reports = {
+        "metric_distribution": trials.metric_distribution(log),
+        "pairwise_means": trials.pairwise_means(log),
+        "leaderboard": trials.leaderboard(log),
+        "parameter_importance": parameter_importance(log),
+        "normalize_trials": trials.normalize_trials(log),
+        "grid_summary": trials.grid_summary(log),
+        "learning_curve": trials.learning_curve(losses),
+        "predicted_vs_actual": evaluation.predicted_vs_actual(predictions),
+    }
+    written = []
+    for name, report in reports.items():
+        report.write.mode("overwrite").parquet(f"{out_dir}/{name}")
+        rows = spark.read.parquet(f"{out_dir}/{name}").groupBy("search_id").agg(F.count(F.lit(1)).alias("rows"))
+        written.append(rows.select("search_id", F.lit(name).alias("report"), "rows"))
+    return reduce(DataFrame.unionByName, written)
+
+
+def publish_search_reports_job(spark: SparkSession, folder: str) -> DataFrame:
+    return publish_search_reports(spark, _trials(spark, folder), _losses(spark, folder),
+                                  _holdout(spark, folder), work_dir(spark, "reports"))

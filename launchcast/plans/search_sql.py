@@ -4,15 +4,11 @@ _PARAMS = ["learning_rate", "num_layers", "hidden_units", "dropout_rate", "batch
 _INTS = {"num_layers", "hidden_units", "batch_size"}
 _LOGGED = _PARAMS + ["val_mae", "val_mape", "val_r2", "time_seconds"]
 
-# Latest copy first; on a tie, the copy that holds a value.
-_ORDER = "epoch_us(logged_at) * 2 + CASE WHEN val_mae IS NOT NULL THEN 1 ELSE 0 END"
-_LOSS_ORDER = "epoch_us(logged_at) * 2 + CASE WHEN val_loss IS NOT NULL THEN 1 ELSE 0 END"
-
+# The copy logged last counts; on a tie, the one with the lowest loss (NaN, then null, come last).
 _TRIALS = f"""
 trials AS (
-  SELECT search_id, stage, trial, {', '.join(f'arg_max({c}, {_ORDER}) AS {c}' for c in _LOGGED)},
-         max(logged_at) AS logged_at
-  FROM search_trials GROUP BY search_id, stage, trial),
+  SELECT DISTINCT ON (search_id, stage, trial) search_id, stage, trial, {', '.join(_LOGGED)}, logged_at
+  FROM search_trials ORDER BY search_id, stage, trial, logged_at DESC NULLS LAST, val_mae ASC NULLS LAST),
 good AS (SELECT * FROM trials WHERE val_mae IS NOT NULL AND NOT (CAST(val_mae AS VARCHAR) IN ('nan', '-nan')))
 """
 
@@ -192,9 +188,9 @@ FROM per p JOIN raw r USING (search_id) LEFT JOIN best b USING (search_id)
 """
 
 _EPOCHS = f"""
-epochs AS (SELECT search_id, epoch, arg_max(train_loss, {_LOSS_ORDER}) AS train_loss,
-                  arg_max(val_loss, {_LOSS_ORDER}) AS val_loss
-           FROM loss_history GROUP BY 1, 2)
+epochs AS (
+  SELECT DISTINCT ON (search_id, epoch) search_id, epoch, train_loss, val_loss FROM loss_history
+  ORDER BY search_id, epoch, logged_at DESC NULLS LAST, val_loss ASC NULLS LAST, train_loss ASC NULLS LAST)
 """
 
 EPOCH_LOSSES = f"WITH {_EPOCHS} SELECT search_id, epoch, train_loss, val_loss FROM epochs"
@@ -218,15 +214,16 @@ SELECT c.search_id,
 FROM c JOIN s USING (search_id) WHERE c.idx <= s.stop_idx GROUP BY c.search_id, s.epochs_logged
 """
 
-_METRIC_GUARD = "CASE WHEN count(*) FILTER (WHERE {used} (CAST(predicted AS VARCHAR) IN ('nan', '-nan'))) > 0 THEN NULL ELSE {v} END"
+# A missing prediction (null or NaN) on a row that a metric uses makes the metric null.
+_METRIC_GUARD = """CASE WHEN count(*) FILTER (WHERE {used} (predicted IS NULL
+  OR CAST(predicted AS VARCHAR) IN ('nan', '-nan'))) > 0 THEN NULL ELSE {v} END"""
 
 _MAE = _METRIC_GUARD.format(used="", v="avg(abs(actual - predicted))")
 _MAPE = _METRIC_GUARD.format(
     used="actual <> 0 AND",
     v="coalesce(avg(abs(actual - predicted) / abs(actual)) FILTER (WHERE actual <> 0) * 100, 0.0)")
-_R2 = _METRIC_GUARD.format(
-    used="", v="CASE WHEN var_pop(actual) > 0 THEN 1 - avg(pow(actual - predicted, 2)) / var_pop(actual) "
-               "ELSE 0.0 END")
+_ERRORS = _METRIC_GUARD.format(used="", v="avg(pow(actual - predicted, 2))")
+_R2 = f"CASE WHEN min(actual) < max(actual) THEN 1 - {_ERRORS} / var_pop(actual) ELSE 0.0 END"
 _LOGMSE = _METRIC_GUARD.format(used="", v="avg(pow(ln(1 + predicted) - ln(1 + actual), 2))")
 
 SPLIT_MAE = f"SELECT search_id, split, {_MAE} AS mae FROM holdout_predictions GROUP BY 1, 2"

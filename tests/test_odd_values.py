@@ -24,7 +24,8 @@ def test_r2_of_constant_labels_and_missing_predictions(spark):
         assert evaluation.metrics_report(table, ["g"]).first().r2 == 0.0
     rows = [(1, 10.0, 11.0), (1, 20.0, 19.0), (1, 90.0, None)]
     table = spark.createDataFrame(rows, "g int, actual double, predicted double")
-    assert abs(evaluation.metrics_report(table, ["g"]).first().r2 - 0.96) < 1e-12
+    assert tuple(evaluation.metrics_report(table, ["g"]).first()) == (1, 3, None, None, None, None)
+    assert evaluation.metrics_report(table.withColumn("actual", F.lit(0.0)), ["g"]).first()[1:] == (3, None, 0.0, 0.0, None)
 
 
 def test_text_after_a_value_makes_it_invalid(spark):
