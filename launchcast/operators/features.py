@@ -136,8 +136,7 @@ def request_features_of(requests: DataFrame, as_of: str, n_days: int = WINDOW_DA
         return F.when(F.col("valid"), value).alias(name)
 
     def with_default(name: str) -> Column:
-        c = F.col(name)
-        return F.when(c.isNull() | F.isnan(c), F.lit(REQUEST_DEFAULTS[name])).otherwise(c)
+        return F.coalesce(F.col(name), F.lit(REQUEST_DEFAULTS[name]))
 
     return staged.select(
         *[c for c in requests.columns if c not in FEATURES],

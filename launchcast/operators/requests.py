@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from launchcast.operators.features import distinct_requests, request_features_of, request_launch
 from launchcast.operators.scoring import band, bundle_mape, score
-from launchcast.spec import WINDOW_DAYS
+from launchcast.spec import FEATURES, WINDOW_DAYS
 
 REASONS = ["missing_day", "bad_open_date", "no_bundle"]
 
@@ -53,3 +53,27 @@ def score_requests(requests: DataFrame, nets: dict[int, dict], as_of: str) -> Da
     return tagged.select("request_id", "received_at", "bundle_id", "scored").join(
         results, "request_id", "left"
     )
+
+
+def request_drift(requests: DataFrame, bundles: DataFrame, as_of: str) -> DataFrame:
+    """How far the inputs of served requests lie from those each bundle was trained on.
+
+    One row per bundle and input: the mean over its valid requests (NaN left out), the
+    training mean, and their difference in training standard deviations. Requests are
+    averaged before the join, so a bundle that serves most of them is no hot key.
+    """
+    served = request_features_of(distinct_requests(requests), as_of).where("valid")
+
+    def summary(feature: str) -> F.Column:
+        value = F.nanvl(F.col(feature).cast("double"), F.lit(None).cast("double"))
+        return F.struct(F.lit(feature).alias("feature"), F.count(value).alias("n"),
+                        F.avg(value).alias("served_mean")).alias(feature)
+
+    means = served.groupBy("bundle_id").agg(*map(summary, FEATURES)).select(
+        "bundle_id", F.inline(F.array(*FEATURES)))
+    trained = bundles.dropDuplicates(["bundle_id"]).select(
+        "bundle_id", F.inline(F.arrays_zip(F.col("feature_names").alias("feature"),
+                                           F.col("mean").alias("trained_mean"), F.col("std").alias("trained_std"))))
+    shift = (F.col("served_mean") - F.col("trained_mean")) / F.nullif("trained_std", F.lit(0.0))
+    return trained.join(means, ["bundle_id", "feature"]).select(
+        "bundle_id", "feature", "n", "served_mean", "trained_mean", shift.alias("shift"))

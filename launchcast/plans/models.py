@@ -88,3 +88,8 @@ def request_quarantine_job(spark: SparkSession, folder: str) -> DataFrame:
         spark, read_table(spark, folder, "forecast_requests"),
         read_table(spark, folder, "model_bundles"), work_dir(spark, "quarantine"),
     )
+
+
+def request_drift_job(spark: SparkSession, folder: str) -> DataFrame:
+    return requests.request_drift(read_table(spark, folder, "forecast_requests"),
+                                  read_table(spark, folder, "model_bundles"), AS_OF)

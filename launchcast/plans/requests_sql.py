@@ -15,7 +15,7 @@ def _half_even(expr: str, digits: int) -> str:
 
 
 def _default(c: str, v: float) -> str:
-    return f"CASE WHEN {c} IS NULL OR (CAST({c} AS VARCHAR) IN ('nan', '-nan')) THEN {v} ELSE {c} END"
+    return f"coalesce({c}, {v})"
 
 
 _WEEKEND = " + ".join(
