@@ -6,6 +6,8 @@ the whole chain into one whole-stage-codegen span next to the scan; nothing shuf
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -62,14 +64,14 @@ def parsed_once(*columns: Column) -> Column:
     return F.inline(F.array(F.struct(*columns)))
 
 
-def _typed(chart: DataFrame, extra: tuple[str | Column, ...] = ()) -> DataFrame:
-    """Complete rows with parsed dates, day offset and numeric measures."""
+def _typed(chart: DataFrame, extra: tuple[str | Column, ...], measures: Iterable[str]) -> DataFrame:
+    """Complete rows with parsed dates, day offset and the numeric ``measures``."""
     return chart.where(_complete()).select(
         "line_no", "movieCd", "movieNm", *extra,
         parsed_once(
             valid_day("date").alias("obs_date"),
             valid_day("openDt").alias("launch_date"),
-            *[number(m).alias(m) for m in MEASURES],
+            *[number(m).alias(m) for m in measures],
         ),
     ).withColumn(
         "day_offset", (F.datediff("obs_date", "launch_date") + 1).cast("int")
@@ -81,9 +83,13 @@ ALIGNED_COLUMNS = [
 ]
 
 
-def aligned_rows(chart: DataFrame, extra: tuple[str | Column, ...] = ()) -> DataFrame:
-    """Aligned rows with every parsed column, plus ``extra`` raw columns."""
-    return _typed(chart, extra).where(
+def aligned_rows(chart: DataFrame, extra: tuple[str | Column, ...] = (),
+                 measures: Iterable[str] = MEASURES) -> DataFrame:
+    """Aligned rows with parsed dates and ``measures``, plus ``extra`` raw columns.
+
+    Name only the measures in use: Spark does not prune columns that are parsed together.
+    """
+    return _typed(chart, extra, measures).where(
         F.col("obs_date").isNotNull() & F.col("launch_date").isNotNull()
         & (F.col("day_offset") >= 1)
     )

@@ -11,21 +11,23 @@ copies.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from launchcast.functions.parsing import trimmed_day_text
 from launchcast.operators.cleaning import ALIGNED_COLUMNS, aligned_rows
-from launchcast.spec import PIVOT_MEASURES, WINDOW_DAYS
+from launchcast.spec import MEASURES, PIVOT_MEASURES, WINDOW_DAYS
 
 
-def _in_window(chart: DataFrame, n_days: int, extra: tuple = ()) -> DataFrame:
-    return aligned_rows(chart, extra).where(F.col("day_offset") <= n_days)
+def _in_window(chart: DataFrame, n_days: int, extra: tuple = (), measures: Iterable[str] = ()) -> DataFrame:
+    return aligned_rows(chart, extra, measures).where(F.col("day_offset") <= n_days)
 
 
 def first_per_day(chart: DataFrame, n_days: int = WINDOW_DAYS) -> DataFrame:
     """One whole row per (film, day): the copy with the lowest line_no, plus a copy count."""
-    rows = _in_window(chart, n_days)
+    rows = _in_window(chart, n_days, measures=MEASURES)
     keep = [c for c in ALIGNED_COLUMNS if c not in ("movieCd", "day_offset", "line_no")]
     agg = rows.groupBy("movieCd", "day_offset").agg(
         F.min("line_no").alias("line_no"),
@@ -69,7 +71,7 @@ def window_gaps(chart: DataFrame, n_days: int = WINDOW_DAYS) -> DataFrame:
 
 def repeated_window_rows(chart: DataFrame, n_days: int = WINDOW_DAYS) -> DataFrame:
     """Film-days of the window stored more than once, and whether the copies differ."""
-    rows = _in_window(chart, n_days, extra=("areaCd",))
+    rows = _in_window(chart, n_days, ("areaCd",), ["audiCnt"])
     agg = rows.groupBy("movieCd", "day_offset").agg(
         F.count(F.lit(1)).alias("copies"),
         F.min("line_no").alias("kept_line_no"),
@@ -106,7 +108,7 @@ def entity_attributes(chart: DataFrame, n_days: int = WINDOW_DAYS) -> DataFrame:
 
 def lifetime_label(chart: DataFrame) -> DataFrame:
     """Highest cumulative audience per film over all aligned rows (repeats included)."""
-    return aligned_rows(chart).groupBy("movieCd").agg(
+    return aligned_rows(chart, measures=["audiAcc"]).groupBy("movieCd").agg(
         F.max("audiAcc").try_cast("long").alias("target_audience")
     )
 
@@ -124,7 +126,8 @@ def wide_columns(n_days: int = WINDOW_DAYS) -> list[str]:
 
 def _pivot_aggregate(chart: DataFrame, n_days: int) -> DataFrame:
     """One row per film with window rows: first copy of each measure for each day."""
-    rows = _in_window(chart, n_days, extra=(trimmed_day_text("openDt").alias("open_text"),))
+    rows = _in_window(chart, n_days, (trimmed_day_text("openDt").alias("open_text"),),
+                      [source for source, _ in PIVOT_MEASURES])
     aggs = _attribute_aggs(F.col("line_no")) + [_day_mask(n_days).alias("mask")]
     for d in range(1, n_days + 1):
         on_day = F.when(F.col("day_offset") == d, F.col("line_no"))
@@ -184,7 +187,8 @@ def film_state(chart: DataFrame, n_days: int = WINDOW_DAYS) -> DataFrame:
     (lowest line number wins, label is the larger), so a film's features can be
     updated from new rows without rereading the old ones.
     """
-    rows = aligned_rows(chart, (trimmed_day_text("openDt").alias("open_text"),))
+    rows = aligned_rows(chart, (trimmed_day_text("openDt").alias("open_text"),),
+                        dict.fromkeys([*(source for source, _ in PIVOT_MEASURES), "audiAcc"]))
     in_window = F.when(F.col("day_offset") <= n_days, F.col("line_no"))
     aggs = [
         F.min(in_window).alias("first_line"),
