@@ -16,7 +16,6 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from launchcast.functions.parsing import trimmed_day_text
 from launchcast.operators.cleaning import ALIGNED_COLUMNS, aligned_rows
 from launchcast.spec import MEASURES, PIVOT_MEASURES, WINDOW_DAYS
 
@@ -83,26 +82,23 @@ def repeated_window_rows(chart: DataFrame, n_days: int = WINDOW_DAYS) -> DataFra
     )
 
 
-def _attribute_aggs(order: Column) -> list[Column]:
-    return [
-        F.min_by("movieNm", order).alias("movieNm"),
-        F.min_by("open_text", order).alias("openDt"),
-        F.min_by("launch_date", order).alias("launch_date"),
-    ]
-
-
 def _with_year_month(df: DataFrame) -> DataFrame:
     return df.withColumn("open_year", F.year("launch_date").cast("int")).withColumn(
         "open_month", F.month("launch_date").cast("int")
     )
 
 
+def _launch_text() -> Column:
+    """The launch day as ``YYYYMMDD``, which is how every valid day reads without its hyphens."""
+    return F.date_format("launch_date", "yyyyMMdd").alias("openDt")
+
+
 def entity_attributes(chart: DataFrame, n_days: int = WINDOW_DAYS) -> DataFrame:
     """Name and launch date of each film from its first in-window row."""
-    rows = _in_window(chart, n_days, extra=(trimmed_day_text("openDt").alias("open_text"),))
-    agg = rows.groupBy("movieCd").agg(*_attribute_aggs(F.col("line_no")))
+    agg = _in_window(chart, n_days).groupBy("movieCd").agg(
+        F.min_by("movieNm", "line_no").alias("movieNm"), F.min_by("launch_date", "line_no").alias("launch_date"))
     return _with_year_month(agg).select(
-        "movieCd", "movieNm", "openDt", "launch_date", "open_year", "open_month"
+        "movieCd", "movieNm", _launch_text(), "launch_date", "open_year", "open_month"
     )
 
 
@@ -124,51 +120,17 @@ def wide_columns(n_days: int = WINDOW_DAYS) -> list[str]:
     return pivot_columns(n_days) + ["target_audience"]
 
 
-def _pivot_aggregate(chart: DataFrame, n_days: int) -> DataFrame:
-    """One row per film with window rows: first copy of each measure for each day."""
-    rows = _in_window(chart, n_days, (trimmed_day_text("openDt").alias("open_text"),),
-                      [source for source, _ in PIVOT_MEASURES])
-    aggs = _attribute_aggs(F.col("line_no")) + [_day_mask(n_days).alias("mask")]
-    for d in range(1, n_days + 1):
-        on_day = F.when(F.col("day_offset") == d, F.col("line_no"))
-        for source, suffix in PIVOT_MEASURES:
-            aggs.append(F.min_by(source, on_day).alias(f"_{d}_{suffix}"))
-    return rows.groupBy("movieCd").agg(*aggs)
-
-
-def _pivot_project(agg: DataFrame, n_days: int) -> DataFrame:
-    cells = []
-    for d in range(1, n_days + 1):
-        for source, suffix in PIVOT_MEASURES:
-            value = F.col(f"_{d}_{suffix}").try_cast("long")
-            if source != "audiCnt":
-                value = F.coalesce(value, F.lit(0).cast("long"))
-            cells.append(value.alias(f"day{d}_{suffix}"))
-    full = (1 << n_days) - 1
-    return _with_year_month(agg.where(F.col("mask") == full)).select(
-        "movieCd", "movieNm", "openDt", *cells, "open_year", "open_month", "launch_date"
-    )
-
-
 def pivot_window(chart: DataFrame, n_days: int = WINDOW_DAYS) -> DataFrame:
     """Each complete film's window as one wide row of integer measures per day."""
-    return _pivot_project(_pivot_aggregate(chart, n_days), n_days).select(
-        *pivot_columns(n_days)
-    )
+    return _opening_weeks(film_state(chart, n_days, labelled=False), n_days).select(*pivot_columns(n_days))
 
 
-def wide_window_table(chart: DataFrame, n_days: int = WINDOW_DAYS,
-                      keep_launch_date: bool = False) -> DataFrame:
-    """The pivoted window of each complete film joined with its lifetime label.
+def wide_window_table(chart: DataFrame, n_days: int = WINDOW_DAYS) -> DataFrame:
+    """The pivoted window of each complete film with its lifetime label.
 
-    The pivot and the label are two aggregations by film; both leave their output
-    hash-partitioned by ``movieCd``, so the join adds no exchange of its own.
+    Window and label come from one aggregation by film: the chart is read and shuffled once.
     """
-    pivot = _pivot_project(_pivot_aggregate(chart, n_days), n_days)
-    labels = lifetime_label(chart).where(F.col("target_audience").isNotNull())
-    joined = pivot.join(labels, "movieCd", "inner")
-    cols = wide_columns(n_days) + (["launch_date"] if keep_launch_date else [])
-    return joined.select(*cols)
+    return wide_from_state(film_state(chart, n_days), n_days)
 
 
 def attach_label(chart: DataFrame, n_days: int = WINDOW_DAYS) -> DataFrame:
@@ -180,23 +142,24 @@ def _cell(d: int, suffix: str) -> str:
     return f"_{d}_{suffix}"
 
 
-def film_state(chart: DataFrame, n_days: int = WINDOW_DAYS) -> DataFrame:
+def film_state(chart: DataFrame, n_days: int = WINDOW_DAYS, labelled: bool = True) -> DataFrame:
     """Mergeable per-film summary of raw rows: first copy per window day, first row, label.
 
     Keeping each cell's line number makes two summaries mergeable by the same rule
     (lowest line number wins, label is the larger), so a film's features can be
-    updated from new rows without rereading the old ones.
+    updated from new rows without rereading the old ones. Without ``labelled`` there is no
+    label, and rows after the window are not aggregated.
     """
-    rows = aligned_rows(chart, (trimmed_day_text("openDt").alias("open_text"),),
-                        dict.fromkeys([*(source for source, _ in PIVOT_MEASURES), "audiAcc"]))
+    sources = [source for source, _ in PIVOT_MEASURES]
+    rows = aligned_rows(chart, measures=[*sources, "audiAcc"]) if labelled else _in_window(chart, n_days, measures=sources)
     in_window = F.when(F.col("day_offset") <= n_days, F.col("line_no"))
     aggs = [
         F.min(in_window).alias("first_line"),
         F.min_by("movieNm", in_window).alias("movieNm"),
-        F.min_by("open_text", in_window).alias("openDt"),
         F.min_by("launch_date", in_window).alias("launch_date"),
-        F.max("audiAcc").alias("label"),
     ]
+    if labelled:
+        aggs.append(F.max("audiAcc").alias("label"))
     for d in range(1, n_days + 1):
         on_day = F.when(F.col("day_offset") == d, F.col("line_no"))
         aggs.append(F.min(on_day).alias(f"_{d}_line"))
@@ -210,7 +173,6 @@ def merge_film_states(states: DataFrame, n_days: int = WINDOW_DAYS) -> DataFrame
     aggs = [
         F.min("first_line").alias("first_line"),
         F.min_by("movieNm", "first_line").alias("movieNm"),
-        F.min_by("openDt", "first_line").alias("openDt"),
         F.min_by("launch_date", "first_line").alias("launch_date"),
         F.max("label").alias("label"),
     ]
@@ -222,11 +184,8 @@ def merge_film_states(states: DataFrame, n_days: int = WINDOW_DAYS) -> DataFrame
     return states.groupBy("movieCd").agg(*aggs)
 
 
-def wide_from_state(state: DataFrame, n_days: int = WINDOW_DAYS) -> DataFrame:
-    """The wide window table of the complete, labelled films of a summary."""
-    complete = F.lit(True)
-    for d in range(1, n_days + 1):
-        complete = complete & F.col(f"_{d}_line").isNotNull()
+def _opening_weeks(state: DataFrame, n_days: int) -> DataFrame:
+    """The films of a summary with rows on every window day, plus their wide columns."""
     cells = []
     for d in range(1, n_days + 1):
         for source, suffix in PIVOT_MEASURES:
@@ -234,8 +193,11 @@ def wide_from_state(state: DataFrame, n_days: int = WINDOW_DAYS) -> DataFrame:
             if source != "audiCnt":
                 value = F.coalesce(value, F.lit(0).cast("long"))
             cells.append(value.alias(f"day{d}_{suffix}"))
-    kept = _with_year_month(state.where(complete & F.col("label").isNotNull()))
-    return kept.select(
-        "movieCd", "movieNm", "openDt", *cells, "open_year", "open_month",
-        F.col("label").try_cast("long").alias("target_audience"),
-    )
+    complete = state.dropna(subset=[f"_{d}_line" for d in range(1, n_days + 1)])
+    return _with_year_month(complete).select("*", _launch_text(), *cells)
+
+
+def wide_from_state(state: DataFrame, n_days: int = WINDOW_DAYS) -> DataFrame:
+    """The wide window table of the complete, labelled films of a summary."""
+    labelled = state.withColumn("target_audience", F.col("label").try_cast("long")).dropna(subset=["target_audience"])
+    return _opening_weeks(labelled, n_days).select(*wide_columns(n_days))

@@ -14,8 +14,7 @@ def test_feature_plan_stays_in_the_jvm(spark, sf0001):
     text = plan_text(feature_table(chart_rows(spark, sf0001)))
     assert "Python" not in text and "ArrowEval" not in text
     assert "loaded_at" not in text.split("ReadSchema")[1].split("\n")[0]
-    # two aggregations by film (window pivot and label), one exchange each
-    assert text.count("Exchange hashpartitioning(movieCd") == 2
+    assert text.count("FileScan") == text.count("Exchange hashpartitioning(movieCd") == 1
 
 
 @pytest.mark.parametrize("operator", [window.lifetime_label, window.complete_windows, window.window_gaps, window.entity_attributes])
