@@ -258,7 +258,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     def without(texts: pd.Series, firsts: pd.Series, lengths: pd.Series) -> pd.DataFrame:
         return pd.DataFrame(map(_cut, texts, firsts, lengths), columns=["kept", "n_removed", "n_spans"])
 
-    kept = without(F.coalesce("text", F.lit("")), F.col("_parts.first"), F.col("_parts.length"))
+    # Declared nondeterministic so that a filter on its results does not make Spark cut every text twice.
+    kept = without.asNondeterministic()(F.coalesce("text", F.lit("")), F.col("_parts.first"), F.col("_parts.length"))
     docs = docs.drop("kept", "n_removed", "n_spans")
     return docs.join(parts, "doc_id", "left").withColumn("_cut", kept).select(*docs.columns, "_cut.*")
 

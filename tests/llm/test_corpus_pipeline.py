@@ -28,3 +28,9 @@ def test_empty_corpus_passes_all_stages(spark, tmp_path):
     for _, stage in STAGES:
         docs = stage(spark, docs, str(tmp_path))
     assert docs.count() == 0
+
+
+def test_repeated_passages_are_cut_once_per_text(spark, tmp_path):
+    docs = spark.createDataFrame([(1, "a b", "en", "s", 3)], "doc_id long, text string, lang string, source string, n_chars long")
+    cut = dict(STAGES)["repeated passages"](spark, docs, str(tmp_path))
+    assert cut._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
