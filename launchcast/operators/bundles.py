@@ -1,21 +1,22 @@
 """Saved forecasters: a bundle row (scaler, settings, test accuracy) plus its layer rows.
 
-Completeness is checked with Spark expressions over the layer table; only a bundle
-set whose total size is checked first is ever brought to the driver (to be broadcast
-for scoring).
+Completeness is checked with Spark expressions over the layer table. Networks pass through
+the driver, to be broadcast for scoring, in parts of bounded size.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 import numpy as np
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from launchcast.operators.network import Layer, Network
 
-# Largest number of stored values (weights, biases, statistics) a bundle set may hold
-# to be broadcast to scoring tasks.
-MAX_BROADCAST_VALUES = 32_000_000
+# Stored values (weights, biases, statistics) that are broadcast to scoring tasks at once.
+PART_VALUES = 32_000_000
 
 
 def distinct_layers(layers: DataFrame) -> DataFrame:
@@ -71,21 +72,52 @@ def require_complete(checks: DataFrame) -> None:
         raise ValueError(f"incomplete model bundles: {sorted(bad)}")
 
 
-def load_networks(bundles: DataFrame, layers: DataFrame,
-                  max_values: int = MAX_BROADCAST_VALUES) -> dict[int, dict]:
-    """The complete bundles as NumPy networks, ready to broadcast; incomplete is an error."""
-    checks = bundle_checks(bundles, layers)
-    require_complete(checks)
-    size = distinct_layers(layers).agg(
-        F.sum(F.size("weight") + F.size("bias") + 4 * F.coalesce(F.size("bn_gamma"), F.lit(0)))
-    ).first()[0] or 0
-    if size > max_values:
-        raise ValueError(f"bundles hold {size} values, more than the broadcast limit {max_values}")
+@dataclass
+class SavedNetworks:
+    """Saved forecasters, broadcast in parts of bounded size.
+
+    ``features`` are all inputs that any of them needs, ``mape`` has each one's test error.
+    """
+
+    parts: list[Broadcast]
+    features: list[str]
+    mape: dict[int, float | None]
+
+
+def _parts(sizes: list[tuple[int, int]], part_values: int) -> list[list[int]]:
+    """Bundle ids in parts of at most ``part_values`` stored values; a larger bundle is alone."""
+    parts, filled = [], 0
+    for bundle_id, size in sizes:
+        if not parts or filled + size > part_values:
+            parts.append([])
+            filled = 0
+        parts[-1].append(bundle_id)
+        filled += size
+    return parts
+
+
+def load_networks(bundles: DataFrame, layers: DataFrame, part_values: int = PART_VALUES) -> SavedNetworks:
+    """The complete bundles as NumPy networks, ready to score; incomplete is an error."""
+    require_complete(bundle_checks(bundles, layers))
+    layers, context = distinct_layers(layers), bundles.sparkSession.sparkContext
+    size = F.sum(F.size("weight") + F.size("bias") + 4 * F.coalesce(F.size("bn_gamma"), F.lit(0)))
+    sizes = layers.groupBy("bundle_id").agg(size.alias("size")).orderBy("bundle_id").collect()
+    saved = SavedNetworks([], [], {})
+    for ids in _parts([(r["bundle_id"], r["size"]) for r in sizes], part_values):
+        chosen = F.col("bundle_id").isin(ids)
+        nets = _networks(bundles.where(chosen), layers.where(chosen))
+        saved.parts.append(context.broadcast(nets))
+        saved.features = sorted({*saved.features, *(f for net in nets.values() for f in net["features"])})
+        saved.mape |= {bundle_id: net["mape"] for bundle_id, net in nets.items()}
+    return saved
+
+
+def _networks(bundles: DataFrame, layers: DataFrame) -> dict[int, dict]:
     meta = {r["bundle_id"]: r for r in bundles.select(
         "bundle_id", "feature_names", "mean", "std", F.col("test_performance.mape").alias("mape")
     ).collect()}
     out: dict[int, dict] = {}
-    rows = distinct_layers(layers).orderBy("bundle_id", "layer_no").collect()
+    rows = layers.orderBy("bundle_id", "layer_no").collect()
     for r in rows:
         out.setdefault(r["bundle_id"], []).append(r)
     nets = {}

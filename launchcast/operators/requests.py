@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from launchcast.operators.bundles import SavedNetworks
 from launchcast.operators.features import distinct_requests, request_features_of, request_launch
 from launchcast.operators.scoring import band, bundle_mape, score
 from launchcast.spec import FEATURES, WINDOW_DAYS
@@ -35,11 +36,11 @@ def request_quarantine(requests: DataFrame, bundles: DataFrame, as_of: str) -> D
     return tagged.where(F.col("reason").isNotNull()).select("request_id", "received_at", "reason")
 
 
-def score_requests(requests: DataFrame, nets: dict[int, dict], as_of: str) -> DataFrame:
+def score_requests(requests: DataFrame, nets: SavedNetworks, as_of: str) -> DataFrame:
     """One forecast with its band per distinct request; unscorable requests get nulls."""
     spark = requests.sparkSession
     feats = request_features_of(distinct_requests(requests), as_of)
-    known = spark.createDataFrame([(int(b),) for b in nets], "bundle_id long")
+    known = spark.createDataFrame([(b,) for b in nets.mape], "bundle_id long")
     tagged = feats.join(F.broadcast(known.withColumn("_known", F.lit(True))), "bundle_id", "left")
     scorable = F.col("valid") & F.col("_known").isNotNull()
     tagged = tagged.withColumn("scored", F.coalesce(scorable, F.lit(False)))

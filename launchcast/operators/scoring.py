@@ -8,6 +8,7 @@ bundle set, never the scored table.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -15,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from launchcast.operators.bundles import SavedNetworks
 from launchcast.operators.evaluation import mae_expr, mape_expr, r2_expr
 from launchcast.session import ship_package
 
@@ -45,29 +47,28 @@ def _score_batches(bc, keep: list[str], bundle_col: str | None):
     return run
 
 
-def score(df: DataFrame, nets: dict[int, dict], keep: list[str],
+def score(df: DataFrame, nets: SavedNetworks, keep: list[str],
           bundle_col: str | None = None) -> DataFrame:
     """Forecasts of every row with every bundle, or with the bundle named in ``bundle_col``.
 
-    Returns ``keep`` columns plus bundle_id, log_pred and forecast.
+    Returns ``keep`` columns plus bundle_id, log_pred and forecast. Each part of ``nets`` is a
+    pass over ``df``, so store ``df`` first where there are several.
     """
     spark = df.sparkSession
     ship_package(spark)
-    bc = spark.sparkContext.broadcast(nets)
-    feats = sorted({f for b in nets.values() for f in b["features"]})
-    cols = list(dict.fromkeys(keep + feats + ([bundle_col] if bundle_col else [])))
+    cols = list(dict.fromkeys(keep + nets.features + ([bundle_col] if bundle_col else [])))
     fields = [f for f in df.select(*keep).schema.fields]
     schema = T.StructType(fields + [
         T.StructField("bundle_id", T.LongType()),
         T.StructField("log_pred", T.DoubleType()),
         T.StructField("forecast", T.DoubleType()),
     ])
-    return df.select(*cols).mapInPandas(_score_batches(bc, keep, bundle_col), schema)
+    scored = [df.select(*cols).mapInPandas(_score_batches(part, keep, bundle_col), schema) for part in nets.parts]
+    return reduce(DataFrame.union, scored) if scored else spark.createDataFrame([], schema)
 
 
-def bundle_mape(nets: dict[int, dict], spark) -> DataFrame:
-    rows = [(int(k), float(v["mape"]) if v["mape"] is not None else None) for k, v in nets.items()]
-    return spark.createDataFrame(rows, "bundle_id long, test_mape double")
+def bundle_mape(nets: SavedNetworks, spark) -> DataFrame:
+    return spark.createDataFrame(list(nets.mape.items()), "bundle_id long, test_mape double")
 
 
 def band(forecast: F.Column, mape: F.Column, floor: F.Column) -> tuple[F.Column, F.Column]:
@@ -76,7 +77,7 @@ def band(forecast: F.Column, mape: F.Column, floor: F.Column) -> tuple[F.Column,
     return F.greatest(floor.cast("double"), forecast - margin), forecast + margin
 
 
-def forecast_band(scored: DataFrame, nets: dict[int, dict]) -> DataFrame:
+def forecast_band(scored: DataFrame, nets: SavedNetworks) -> DataFrame:
     """Scored films with their error band and whether the label falls inside it."""
     spark = scored.sparkSession
     joined = scored.join(F.broadcast(bundle_mape(nets, spark)), "bundle_id")

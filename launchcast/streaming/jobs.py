@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from launchcast.operators import cleaning, features, ingest, requests, trials, window
+from launchcast.operators.bundles import SavedNetworks
 from launchcast.spec import ITEM_FIELDS, RAW_COLUMNS
 from launchcast.streaming.versioned import VersionedTable, exists
 
@@ -64,7 +65,7 @@ def landed_rows(spark: SparkSession, run_dir: str) -> DataFrame | None:
     return rows.select("areaCd", "date", "item_no", *ITEM_FIELDS, "fetch_id")
 
 
-def stream_score_requests(spark: SparkSession, request_stream: DataFrame, nets: dict,
+def stream_score_requests(spark: SparkSession, request_stream: DataFrame, nets: SavedNetworks,
                           run_dir: str, as_of: str = AS_OF, **kw) -> StreamingQuery:
     """Score each request id once, from its earliest copy; later retries add nothing."""
     out = f"{run_dir}/forecasts"

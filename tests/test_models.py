@@ -24,9 +24,11 @@ def direct_forward(bundle_rows, layer_rows, x):
     return float(h[0])
 
 
-def test_scores_equal_direct_forward(spark, sf0001):
+@pytest.mark.parametrize("part_values", [bundles.PART_VALUES, 1])
+def test_scores_equal_direct_forward(spark, sf0001, part_values):
     b, l = read_table(spark, sf0001, "model_bundles"), read_table(spark, sf0001, "bundle_layers")
-    nets = bundles.load_networks(b, l)
+    nets = bundles.load_networks(b, l, part_values)
+    assert len(nets.parts) == (b.count() if part_values == 1 else 1)
     films = feature_table(chart_rows(spark, sf0001))
     scored = {(r["movieCd"], r["bundle_id"]): r["log_pred"]
               for r in scoring.score(films, nets, ["movieCd"]).collect()}
@@ -58,7 +60,7 @@ def test_band(spark):
     df = spark.createDataFrame([("A", 1, 3000000.0, 1165295, 2000000), ("B", 1, 500000.0, 1165295, 900000)],
                                "movieCd string, bundle_id long, forecast double, week1_total long, "
                                "target_audience long")
-    nets = {1: {"mape": 40.0}}
+    nets = bundles.SavedNetworks([], [], {1: 40.0})
     got = {r["movieCd"]: r for r in scoring.forecast_band(df, nets).collect()}
     assert (got["A"]["lower"], got["A"]["upper"], got["A"]["band_inverted"], got["A"]["covered"]) == (
         1800000.0, 4200000.0, False, True)
