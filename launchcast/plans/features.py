@@ -6,7 +6,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from launchcast.operators import cleaning, features, profile, window
+from launchcast.operators import cleaning, evaluation, features, profile, window
 from launchcast.session import work_dir
 from launchcast.sources.csv import read_wide_csv, write_csv
 from launchcast.sources.tables import read_table
@@ -162,5 +162,12 @@ def approx_summary_stats_job(spark: SparkSession, folder: str) -> DataFrame:
     return profile.approx_summary_stats(feature_table(chart_rows(spark, folder)))
 
 
+def walk_forward_baseline_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The error that a forecaster must beat, month by month; the feature table is stored once."""
+    path = work_dir(spark, "baseline")
+    feature_table(chart_rows(spark, folder)).write.parquet(path)
+    return evaluation.walk_forward_baseline(spark.read.parquet(path))
+
+
 def request_features_job(spark: SparkSession, folder: str, as_of: str = "2026-01-01") -> DataFrame:
     return features.request_features(read_table(spark, folder, "forecast_requests"), as_of)
