@@ -3,7 +3,7 @@
 Every string of ``LENGTH`` bytes is represented by one short gram inside it, picked by
 content, so equal strings have equal grams. Stretches of text are dealt out by their gram:
 
-* a stretch that occurs again as a whole is settled by its fingerprint,
+* a stretch that occurs again as a whole is settled by a 128-bit digest of all its bytes,
 * stretches that share a gram but differ, as at the edges of a copied passage, are compared
   byte by byte. Their suffixes are sorted, and the Burrows-Wheeler transform is extended
   backward breadth first: intervals of suffixes with a common prefix of one length give
@@ -15,6 +15,7 @@ So texts are sorted only where something repeats, in blocks of bounded size.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pandas as pd
@@ -48,20 +49,26 @@ def _window_minimum(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(values[:len(values) - (width - size)], values[width - size:])
 
 
+def _digests(data: bytes, first: np.ndarray, length: np.ndarray) -> np.ndarray:
+    """128-bit digests of parts of ``data``, two integers each."""
+    ends = (first + length).tolist()
+    return np.frombuffer(b"".join(blake2b(data[a:b], digest_size=16).digest() for a, b in zip(first.tolist(), ends)), np.int64).reshape(-1, 2)
+
+
 def stretches(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, ...]:
     """Runs of neighbouring strings of ``LENGTH`` bytes that share a representative gram.
 
     ``data`` holds texts end to end, ``starts`` their first bytes and the end. Returns for each
-    run its first byte, its length in bytes, its gram and a fingerprint of all its bytes.
+    run its first byte, its length in bytes, its gram and a digest of all its bytes.
     """
     none = np.empty(0, np.int64)
     if len(data) < LENGTH:
-        return none, none, none, none
+        return none, none, none, none.reshape(0, 2)
     with np.errstate(over="ignore"):
         prints, size, step = _BYTE_VALUES[data], 1, 0
         while size < GRAM:
             prints, size, step = _doubled(prints, size, step), 2 * size, step + 1
-        grams, double = prints, _doubled(prints, size, step)
+        grams = prints
         bits = np.uint64(len(data).bit_length())
         ranked = (grams ^ (grams >> np.uint64(31))) * _FACTORS[6] >> bits << bits | np.arange(len(grams), dtype=np.uint64)
         lowest = _window_minimum(ranked, LENGTH - GRAM + 1)
@@ -71,14 +78,12 @@ def stretches(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, ...]:
         np.add.at(inside, starts[1:][long] - LENGTH + 1, -1)
         at = np.flatnonzero(np.cumsum(inside)[:len(lowest)])
         if not len(at):
-            return none, none, none, none
+            return none, none, none, none.reshape(0, 2)
         change = np.flatnonzero(np.diff(lowest[at])) + 1
         first, last = at[np.r_[0, change]], at[np.r_[change - 1, len(at) - 1]]
         length = last - first + LENGTH
         gram = grams[(lowest[first] & ((np.uint64(1) << bits) - np.uint64(1))).astype(np.int64)]
-        whole = (double[first] * _FACTORS[3] + double[first + (length - 2 * GRAM) // 2] * _FACTORS[4]
-                 + double[first + length - 2 * GRAM] * _FACTORS[5] + length.astype(np.uint64)) * _FACTORS[6]
-    return first, length, gram.view(np.int64), (whole >> np.uint64(32)).astype(np.int64)
+    return first, length, gram.view(np.int64), _digests(data.tobytes(), first, length)
 
 
 def _pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -107,24 +112,35 @@ def _picked(held: list[tuple[int, int, pa.Buffer]]) -> pa.RecordBatch:
     starts = np.cumsum([0, *(part.size for part in parts)])
     at, length, gram, whole = stretches(np.frombuffer(b"".join(parts), np.uint8), starts)
     of = np.searchsorted(starts, at, side="right") - 1
-    doc_id, first = np.array(doc_ids, np.int64)[of], at - starts[of] + np.array(offsets, np.int64)[of]
-    order = np.lexsort((first, doc_id, whole, gram))
-    doc_id, first, length, gram, whole = (column[order] for column in (doc_id, first, length, gram, whole))
-    later = _repeats_earlier(gram, whole, doc_id, first)
+    return _dealt(np.array(doc_ids, np.int64)[of], at - starts[of] + np.array(offsets, np.int64)[of], length, gram, whole)
+
+
+def _dealt(doc_id: np.ndarray, first: np.ndarray, length: np.ndarray, gram: np.ndarray, whole: np.ndarray) -> pa.RecordBatch:
+    """Stretches with the key by which they are dealt out; those known to repeat are spread evenly."""
+    high, low = whole.T
+    order = np.lexsort((first, doc_id, low, high, gram))
+    doc_id, first, length, gram, high, low = (column[order] for column in (doc_id, first, length, gram, high, low))
+    later = _repeats_earlier(_leads(gram, high, low), doc_id, first)
     return pa.record_batch({
-        "gram": np.where(later, doc_id ^ at[order] << 32, gram), "whole": whole.astype(np.int32, casting="unsafe"),
+        "gram": np.where(later, doc_id ^ order << 32, gram), "high": np.where(later, 0, high), "low": np.where(later, 0, low),
         "doc_id": doc_id, "first": first.astype(np.int32), "length": length.astype(np.int32), "later": pa.array(later)})
 
 
-def _repeats_earlier(gram: np.ndarray, whole: np.ndarray, doc_id: np.ndarray, first: np.ndarray) -> np.ndarray:
+def _leads(*keys: np.ndarray) -> np.ndarray:
+    """Whether each of the sorted rows is the first with its keys."""
+    new = np.ones(len(keys[0]), bool)
+    new[1:] = np.any([key[1:] != key[:-1] for key in keys], axis=0)
+    return new
+
+
+def _repeats_earlier(leads: np.ndarray, doc_id: np.ndarray, first: np.ndarray) -> np.ndarray:
     """Whether each of the sorted stretches equals one further ahead in the corpus.
 
     A stretch stored twice, at the same place of the same document, does not repeat itself.
     """
-    if not len(gram):
-        return np.empty(0, bool)
-    new = np.r_[True, (gram[1:] != gram[:-1]) | (whole[1:] != whole[:-1])]
-    earliest = np.flatnonzero(new)[np.cumsum(new) - 1]
+    if not len(leads):
+        return leads
+    earliest = np.flatnonzero(leads)[np.cumsum(leads) - 1]
     return (doc_id != doc_id[earliest]) | (first != first[earliest])
 
 
@@ -133,10 +149,10 @@ def _settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for table in whole_groups(batches, "gram"):
         known = table.filter(table["later"])
         table = table.filter(pc.invert(table["later"]))
-        gram, whole, doc_id, first = (table[name].to_numpy() for name in ("gram", "whole", "doc_id", "first"))
-        later = _repeats_earlier(gram, whole, doc_id, first)
-        leads = np.r_[True, (gram[1:] != gram[:-1]) | (whole[1:] != whole[:-1])][:len(gram)]
-        group = np.cumsum(np.r_[True, gram[1:] != gram[:-1]][:len(gram)]) - 1
+        gram, high, low, doc_id, first = (table[name].to_numpy() for name in ("gram", "high", "low", "doc_id", "first"))
+        leads = _leads(gram, high, low)
+        later = _repeats_earlier(leads, doc_id, first)
+        group = np.cumsum(_leads(gram)) - 1
         differing = np.bincount(group, weights=leads)[group] > 1
         kept = np.flatnonzero(later | leads & differing)
         span = ["doc_id", "first", "length"]
@@ -216,8 +232,8 @@ def repeated_stretches(docs: DataFrame) -> DataFrame:
     root = work_dir(spark, "repeats")
     texts = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select("doc_id", "text")
     span = "doc_id long, first int, length int"
-    (texts.mapInArrow(_pick, f"gram long, whole int, {span}, later boolean")
-     .repartition("gram").sortWithinPartitions("gram", "whole", "doc_id", "first")
+    (texts.mapInArrow(_pick, f"gram long, high long, low long, {span}, later boolean")
+     .repartition("gram").sortWithinPartitions("gram", "high", "low", "doc_id", "first")
      .mapInArrow(_settle, span + ", gram long").write.parquet(f"{root}/settled"))
     settled = spark.read.parquet(f"{root}/settled")
     open_parts = settled.where("gram IS NOT NULL").groupBy("doc_id").agg(F.collect_list(F.struct("gram", "first", "length")).alias("parts"))

@@ -5,7 +5,7 @@ import random
 
 import numpy as np
 
-from launchcast.llm.repeats import LENGTH, common_prefix_classes, remove_repeats, repeats_report
+from launchcast.llm.repeats import LENGTH, common_prefix_classes, remove_repeats, repeats_report, stretches
 
 
 def slow_report(texts):
@@ -66,3 +66,10 @@ def test_classes_share_exactly_the_given_length():
     prefixes = [np.roll(data, -i)[:9].tobytes() for i in order]
     same = [a == b for a, b in zip(prefixes, prefixes[1:])]
     assert same == [a == b for a, b in zip(group, group[1:])]
+
+
+def test_different_stretches_have_different_digests():
+    rng, starts = np.random.default_rng(5), np.arange(0, 1_000_001, LENGTH)
+    found = [stretches(rng.integers(0, 256, 1_000_000).astype(np.uint8), starts)[3] for _ in range(40)]
+    found = np.concatenate(found)
+    assert len(np.unique(found, axis=0)) == len(found) == 400_000
