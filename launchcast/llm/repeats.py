@@ -7,7 +7,10 @@ content, so equal strings have equal grams. Stretches of text are dealt out by t
 * stretches that share a gram but differ, as at the edges of a copied passage, are compared
   byte by byte. Their suffixes are sorted, and the Burrows-Wheeler transform is extended
   backward breadth first: intervals of suffixes with a common prefix of one length give
-  those of the next, until only suffixes with the minimum length in common stay together.
+  those of the next, until only suffixes with the minimum length in common stay together,
+* where very many differing stretches share a gram, as around a line that most documents have,
+  each string of ``LENGTH`` bytes in them is dealt out by its own digest and settled like a
+  whole stretch. Equal strings have equal digests, so no block to sort grows with the corpus.
 
 So texts are sorted only where something repeats, in blocks of bounded size.
 """
@@ -30,6 +33,8 @@ from launchcast.sources.tables import read_table
 
 #: Bytes that must repeat, and bytes of the gram that represents them.
 LENGTH, GRAM = 100, 32
+#: Differing stretches with one gram that are still compared by sorting their suffixes.
+CROWD = 1_000
 #: Bytes handled at once when grams are picked.
 PIECE = 1_000_000
 _BYTE_VALUES = np.random.default_rng(2024).integers(0, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -144,21 +149,43 @@ def _repeats_earlier(leads: np.ndarray, doc_id: np.ndarray, first: np.ndarray) -
     return (doc_id != doc_id[earliest]) | (first != first[earliest])
 
 
-def _settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Stretches that repeat an earlier one whole (``gram`` null), and those still to compare."""
-    for table in whole_groups(batches, "gram"):
-        known = table.filter(table["later"])
-        table = table.filter(pc.invert(table["later"]))
-        gram, high, low, doc_id, first = (table[name].to_numpy() for name in ("gram", "high", "low", "doc_id", "first"))
-        leads = _leads(gram, high, low)
-        later = _repeats_earlier(leads, doc_id, first)
-        group = np.cumsum(_leads(gram)) - 1
-        differing = np.bincount(group, weights=leads)[group] > 1
-        kept = np.flatnonzero(later | leads & differing)
-        span = ["doc_id", "first", "length"]
-        yield from known.select(span).append_column("gram", pa.nulls(len(known), pa.int64())).combine_chunks().to_batches()
-        found = table.select(span).take(kept)
-        yield from found.append_column("gram", pa.array(gram[kept], mask=later[kept])).combine_chunks().to_batches()
+def _settle(crowd: int):
+    """Stretches that repeat an earlier one whole (``gram`` null), and those still to compare.
+
+    ``crowded`` are those that share their gram with more than ``crowd`` different ones.
+    """
+    def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in whole_groups(batches, "gram"):
+            known = table.filter(table["later"])
+            table = table.filter(pc.invert(table["later"]))
+            gram, high, low, doc_id, first = (table[name].to_numpy() for name in ("gram", "high", "low", "doc_id", "first"))
+            leads = _leads(gram, high, low)
+            later = _repeats_earlier(leads, doc_id, first)
+            group = np.cumsum(_leads(gram)) - 1
+            differing = np.bincount(group, weights=leads)[group]
+            kept = np.flatnonzero(later | leads & (differing > 1))
+            for rows, grams, crowded in (
+                (known, pa.nulls(len(known), pa.int64()), np.zeros(len(known), bool)),
+                (table.take(kept), pa.array(gram[kept], mask=later[kept]), differing[kept] > crowd),
+            ):
+                found = rows.select(["doc_id", "first", "length"]).append_column("gram", grams)
+                yield from found.append_column("crowded", pa.array(crowded)).combine_chunks().to_batches()
+
+    return settle
+
+
+def _strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every string of ``LENGTH`` bytes in the given stretches, dealt out by its digest."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, 5_000):
+            part = batch.slice(start, 5_000)
+            sizes = pc.binary_length(part.column("bytes")).to_numpy().astype(np.int64)
+            count = np.maximum(sizes - LENGTH + 1, 0)
+            of = np.repeat(np.arange(len(sizes)), count)
+            offset = np.arange(len(of)) - (np.cumsum(count) - count)[of]
+            length = np.full(len(of), LENGTH)
+            whole = _digests(b"".join(part.column("bytes").to_pylist()), (np.cumsum(sizes) - sizes)[of] + offset, length)
+            yield _dealt(part.column("doc_id").to_numpy()[of], part.column("first").to_numpy()[of] + offset, length, whole[:, 0], whole)
 
 
 def suffix_order(data: np.ndarray, length: int) -> np.ndarray:
@@ -222,27 +249,37 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                "length": (high - low + LENGTH - 1).astype(np.int32)})
 
 
-def repeated_stretches(docs: DataFrame) -> DataFrame:
+def repeated_stretches(docs: DataFrame, crowd: int = CROWD) -> DataFrame:
     """Parts of texts covered by strings of ``LENGTH`` bytes that also start earlier.
 
     Earlier means in a document with a smaller ``doc_id``, or further ahead in the same one.
-    Returns ``doc_id``, ``first`` (byte) and ``length``; parts may overlap.
+    Returns ``doc_id``, ``first`` (byte) and ``length``; parts may overlap. ``crowd`` decides how
+    stretches are compared, not what is found.
     """
     spark = docs.sparkSession
     root = work_dir(spark, "repeats")
     texts = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select("doc_id", "text")
     span = "doc_id long, first int, length int"
-    (texts.mapInArrow(_pick, f"gram long, high long, low long, {span}, later boolean")
-     .repartition("gram").sortWithinPartitions("gram", "high", "low", "doc_id", "first")
-     .mapInArrow(_settle, span + ", gram long").write.parquet(f"{root}/settled"))
+    dealt = f"gram long, high long, low long, {span}, later boolean"
+
+    def settled_of(rows: DataFrame) -> DataFrame:
+        rows = rows.repartition("gram").sortWithinPartitions("gram", "high", "low", "doc_id", "first")
+        return rows.mapInArrow(_settle(crowd), span + ", gram long, crowded boolean")
+
+    settled_of(texts.mapInArrow(_pick, dealt)).write.parquet(f"{root}/settled")
     settled = spark.read.parquet(f"{root}/settled")
-    open_parts = settled.where("gram IS NOT NULL").groupBy("doc_id").agg(F.collect_list(F.struct("gram", "first", "length")).alias("parts"))
+    open_parts = settled.where("gram IS NOT NULL").groupBy("doc_id").agg(
+        F.collect_list(F.struct("gram", "crowded", "first", "length")).alias("parts"))
     cut = F.transform("parts", lambda p: F.struct(
-        p["gram"].alias("gram"), p["first"].alias("first"),
+        p["gram"].alias("gram"), p["crowded"].alias("crowded"), p["first"].alias("first"),
         F.substring(F.col("text").cast("binary"), p["first"] + 1, p["length"]).alias("bytes")))
-    (texts.join(open_parts, "doc_id").select("doc_id", F.explode(cut).alias("part")).select("doc_id", "part.*")
-     .repartition("gram").sortWithinPartitions("gram").mapInArrow(_compare, span).write.parquet(f"{root}/compared"))
-    return settled.where("gram IS NULL").drop("gram").union(spark.read.parquet(f"{root}/compared"))
+    texts.join(open_parts, "doc_id").select("doc_id", F.explode(cut).alias("part")).select("doc_id", "part.*").write.parquet(f"{root}/open")
+    parts = spark.read.parquet(f"{root}/open")
+    (parts.where("NOT crowded").drop("crowded").repartition("gram").sortWithinPartitions("gram")
+     .mapInArrow(_compare, span).write.parquet(f"{root}/compared"))
+    settled_of(parts.where("crowded").mapInArrow(_strings, dealt)).where("gram IS NULL").select("doc_id", "first", "length").write.parquet(f"{root}/strings")
+    found = settled.where("gram IS NULL").select("doc_id", "first", "length")
+    return found.union(spark.read.parquet(f"{root}/compared", f"{root}/strings"))
 
 
 def _cut(text: str, first: np.ndarray | None, length: np.ndarray | None) -> tuple[bytes, int, int]:
@@ -258,7 +295,7 @@ def _cut(text: str, first: np.ndarray | None, length: np.ndarray | None) -> tupl
     return kept, len(data) - len(kept), len(start)
 
 
-def remove_repeats(docs: DataFrame) -> DataFrame:
+def remove_repeats(docs: DataFrame, crowd: int = CROWD) -> DataFrame:
     """``docs`` with ``kept`` (remaining bytes), ``n_removed`` (bytes) and ``n_spans`` (stretches cut).
 
     The first occurrence of a passage stays. A null text is an empty one. Rows that repeat
@@ -267,7 +304,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     without ``doc_id`` stays whole and is not compared. Columns of ``docs`` with one of the three
     names are replaced; cuts may split a multi-byte character.
     """
-    parts = repeated_stretches(docs).groupBy("doc_id").agg(
+    parts = repeated_stretches(docs, crowd).groupBy("doc_id").agg(
         F.collect_list(F.struct("first", "length")).alias("_parts"))
 
     @F.pandas_udf("kept binary, n_removed long, n_spans long")
@@ -280,9 +317,9 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     return docs.join(parts, "doc_id", "left").withColumn("_cut", kept).select(*docs.columns, "_cut.*")
 
 
-def repeats_report(docs: DataFrame) -> DataFrame:
+def repeats_report(docs: DataFrame, crowd: int = CROWD) -> DataFrame:
     """Per document ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` and ``kept_sha256``."""
-    return remove_repeats(docs.select("doc_id", "text")).select(
+    return remove_repeats(docs.select("doc_id", "text"), crowd).select(
         "doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), "n_removed", "n_spans",
         F.sha2("kept", 256).alias("kept_sha256"))
 

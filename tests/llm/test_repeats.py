@@ -4,8 +4,9 @@ import hashlib
 import random
 
 import numpy as np
+import pytest
 
-from launchcast.llm.repeats import LENGTH, common_prefix_classes, remove_repeats, repeats_report, stretches
+from launchcast.llm.repeats import CROWD, LENGTH, common_prefix_classes, remove_repeats, repeats_report, stretches
 
 
 def slow_report(texts):
@@ -44,10 +45,11 @@ def corpus():
     return dict(zip(order, texts))
 
 
-def test_report_equals_a_table_of_all_strings(spark):
+@pytest.mark.parametrize("crowd", [CROWD, 3])
+def test_report_equals_a_table_of_all_strings(spark, crowd):
     texts = corpus()
     rows = [(i, t, b"") for i, t in texts.items()]
-    found = {r.doc_id: tuple(r)[1:] for r in repeats_report(spark.createDataFrame(rows, "doc_id long, text string, kept binary")).collect()}
+    found = {r.doc_id: tuple(r)[1:] for r in repeats_report(spark.createDataFrame(rows, "doc_id long, text string, kept binary"), crowd).collect()}
     assert found == slow_report(texts)
 
 
@@ -73,3 +75,13 @@ def test_different_stretches_have_different_digests():
     found = [stretches(rng.integers(0, 256, 1_000_000).astype(np.uint8), starts)[3] for _ in range(40)]
     found = np.concatenate(found)
     assert len(np.unique(found, axis=0)) == len(found) == 400_000
+
+
+def test_a_common_line_between_different_texts(spark):
+    rng = random.Random(4)
+    line = "".join(rng.choices("abcdefgh", k=90))
+    texts = {i: "".join(rng.choices("ijklmnop", k=80)) + line + "".join(rng.choices("ijklmnop", k=80)) for i in range(60)}
+    texts[60] = texts[3][20:200]
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    found = {r.doc_id: tuple(r)[1:] for r in repeats_report(docs, crowd=10).collect()}
+    assert found == slow_report(texts)
