@@ -21,9 +21,10 @@ from launchcast.sources.tables import read_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drops documents in no language: null texts and texts without a letter."""
-    found = language_column(spark, F.col("text"), fit_classifier(docs))
-    return docs.withColumn("_found", found).where(F.col("_found.lang_pred") != UNDETERMINED).drop("_found")
+    """Drops documents in no language (null texts and texts without a letter); ``lang`` becomes the language found."""
+    # Through a generator, so that the filter does not make Spark classify every text twice.
+    found = F.inline(F.array(language_column(spark, F.col("text"), fit_classifier(docs)))).alias("_found", "_score")
+    return docs.select("*", found).where(F.col("_found") != UNDETERMINED).withColumn("lang", F.col("_found")).select(docs.columns)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -34,3 +34,15 @@ def test_repeated_passages_are_cut_once_per_text(spark, tmp_path):
     docs = spark.createDataFrame([(1, "a b", "en", "s", 3)], "doc_id long, text string, lang string, source string, n_chars long")
     cut = dict(STAGES)["repeated passages"](spark, docs, str(tmp_path))
     assert cut._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+
+
+def test_documents_take_the_language_found(spark, tmp_path):
+    rng = random.Random(2)
+    draw = lambda letters: " ".join("".join(rng.choices(letters, k=5)) for _ in range(60))
+    rows = [(i, draw("abcdefgh" if i % 2 else "qrstuvwx"), "en" if i % 2 else "de", "s", 359) for i in range(40)]
+    rows += [(40, draw("qrstuvwx"), None, "s", 359), (41, "12 34", "en", "s", 5)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    kept = dict(STAGES)["language identification"](spark, docs, str(tmp_path))
+    assert kept.columns == docs.columns
+    assert {r.doc_id: r.lang for r in kept.collect()} == {i: "en" if i % 2 else "de" for i in range(41)}
+    assert kept._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
