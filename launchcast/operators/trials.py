@@ -302,13 +302,13 @@ def learning_curve(history: DataFrame) -> DataFrame:
 def early_stopping(history: DataFrame, patience: int = 10) -> DataFrame:
     """Best epoch and the epoch where patience-based early stopping ends each fit.
 
-    An epoch improves when its loss is strictly below every earlier loss (NaN never
-    improves). Training stops at the first epoch with ``patience`` epochs in a row
+    An epoch improves when its loss is strictly below every earlier loss (NaN and infinity
+    never improve). Training stops at the first epoch with ``patience`` epochs in a row
     without improvement, else at the last epoch logged. The window per search holds
     one row per epoch after de-duplication, so its size is bounded by the epoch count.
     """
     losses = epoch_losses(history)
-    v = F.when(~F.isnan("val_loss"), F.col("val_loss"))
+    v = F.when(F.col("val_loss") < float("inf"), F.col("val_loss"))  # NaN counts as larger
     by_epoch = Window.partitionBy("search_id").orderBy("epoch")
     before = by_epoch.rowsBetween(Window.unboundedPreceding, -1)
     so_far = by_epoch.rowsBetween(Window.unboundedPreceding, 0)

@@ -184,6 +184,11 @@ def merge_film_states(states: DataFrame, n_days: int = WINDOW_DAYS) -> DataFrame
     return states.groupBy("movieCd").agg(*aggs)
 
 
+def complete_states(state: DataFrame, n_days: int = WINDOW_DAYS) -> DataFrame:
+    """The films of a summary with rows on every window day."""
+    return state.dropna(subset=[f"_{d}_line" for d in range(1, n_days + 1)])
+
+
 def _opening_weeks(state: DataFrame, n_days: int) -> DataFrame:
     """The films of a summary with rows on every window day, plus their wide columns."""
     cells = []
@@ -193,11 +198,15 @@ def _opening_weeks(state: DataFrame, n_days: int) -> DataFrame:
             if source != "audiCnt":
                 value = F.coalesce(value, F.lit(0).cast("long"))
             cells.append(value.alias(f"day{d}_{suffix}"))
-    complete = state.dropna(subset=[f"_{d}_line" for d in range(1, n_days + 1)])
-    return _with_year_month(complete).select("*", _launch_text(), *cells)
+    return _with_year_month(complete_states(state, n_days)).select("*", _launch_text(), *cells)
 
 
 def wide_from_state(state: DataFrame, n_days: int = WINDOW_DAYS) -> DataFrame:
     """The wide window table of the complete, labelled films of a summary."""
     labelled = state.withColumn("target_audience", F.col("label").try_cast("long")).dropna(subset=["target_audience"])
     return _opening_weeks(labelled, n_days).select(*wide_columns(n_days))
+
+
+def wide_from_complete(state: DataFrame, n_days: int = WINDOW_DAYS) -> DataFrame:
+    """The wide window table of a summary's complete films; films without a label have none."""
+    return _opening_weeks(state.withColumn("target_audience", F.col("label").try_cast("long")), n_days).select(*wide_columns(n_days))

@@ -1,37 +1,25 @@
 """Refreshing a stored feature table after new raw rows are appended.
 
-Only films that appear in the appended rows can change: a window may become complete,
-the first copy of a day may change, and the label (a maximum) may grow. Those films
-are rebuilt from the raw table (filtered to them) and merged by ``movieCd``; every
-other stored row is kept as it is.
+Only films that appear in the appended rows can change: a window may become complete, the first copy
+of a day may change, and the label (a maximum) may grow. Their stored summaries are merged with the new
+rows, so neither the raw chart nor any other film is read or written again.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from launchcast.plans.features import feature_table
+from launchcast.plans.film_states import FilmStates, changed_features
 from launchcast.streaming.versioned import VersionedTable
 
 
-def refreshed_rows(stored: DataFrame, chart: DataFrame, appended: DataFrame) -> DataFrame:
-    """The stored feature rows with every film of ``appended`` rebuilt from ``chart``."""
-    affected = appended.select("movieCd").distinct()
-    rebuilt = feature_table(chart.join(affected, "movieCd", "left_semi"))
-    return stored.join(affected, "movieCd", "left_anti").unionByName(rebuilt)
+def refresh_feature_table(spark: SparkSession, chart: DataFrame, states_root: str, table_root: str) -> DataFrame:
+    """The feature table of ``chart``, updated with the rows appended since the last call.
 
-
-def refresh_feature_table(spark: SparkSession, table_root: str, chart: DataFrame,
-                          appended: DataFrame) -> DataFrame:
-    """Merge the films touched by ``appended`` into the versioned table at ``table_root``.
-
-    The merged table becomes the next version; a rerun from the same inputs writes
-    the same rows. Returns the refreshed table.
+    ``states_root`` holds the film summaries and ``table_root`` the feature rows, in one version per
+    call with new rows; the first call builds both. A rerun after a stop leaves the same table.
     """
-    table = VersionedTable(spark, table_root)
-    versions = table.versions()
-    if not versions:
-        raise ValueError(f"no stored feature table under {table_root}")
-    current = versions[-1]
-    table.write(current + 1, refreshed_rows(table.read(current), chart, appended))
-    return table.read(current + 1)
+    states, table = FilmStates(spark, states_root), VersionedTable(spark, table_root)
+    states.add(chart)
+    states.bring_up(table, lambda version: changed_features(states.table, version))
+    return table.newest("movieCd")

@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from launchcast.operators import cleaning, features, ingest, requests, trials, window
+from launchcast.operators import cleaning, ingest, requests, trials, window
 from launchcast.operators.bundles import SavedNetworks
+from launchcast.plans.film_states import changed_features
 from launchcast.spec import ITEM_FIELDS, RAW_COLUMNS
 from launchcast.streaming.versioned import VersionedTable, exists
 
@@ -95,37 +96,22 @@ def stream_window_features(spark: SparkSession, chart_stream: DataFrame, run_dir
                            **kw) -> StreamingQuery:
     """Keep the feature table equal to a full rebuild while raw rows arrive.
 
-    Per-film summaries are merged with the batch's summaries; only films present in
-    the batch are recomputed and upserted.
+    Each batch is summarised once, per film. Only films present in the batch are merged with their
+    earlier summaries and upserted.
     """
     state = VersionedTable(spark, f"{run_dir}/state")
     table = VersionedTable(spark, f"{run_dir}/features")
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        if state.has(epoch) and table.has(epoch):
-            return
-        delta = window.film_state(batch)
-        affected = delta.select("movieCd")
-        prev = state.latest_before(epoch)
-        if prev is None:
-            merged, new_state = delta, delta
-        else:
-            merged = window.merge_film_states(
-                prev.join(affected, "movieCd", "left_semi").unionByName(delta))
-            new_state = prev.join(affected, "movieCd", "left_anti").unionByName(merged)
-        state.write(epoch, new_state)
-        merged = state.read(epoch).join(affected, "movieCd", "left_semi")
-        changed = features.derive_features(window.wide_from_state(merged))
-        prev_table = table.latest_before(epoch)
-        new_table = changed if prev_table is None else prev_table.join(
-            affected, "movieCd", "left_anti").unionByName(changed)
-        table.write(epoch, new_table)
+        if not table.has(epoch):
+            state.write(epoch, window.film_state(batch))
+            table.write(epoch, changed_features(state, epoch))
 
     return _start(chart_stream, handle, run_dir, **kw)
 
 
 def maintained_features(spark: SparkSession, run_dir: str) -> DataFrame | None:
-    return VersionedTable(spark, f"{run_dir}/features").latest()
+    return VersionedTable(spark, f"{run_dir}/features").newest("movieCd")
 
 
 def stream_trial_monitor(spark: SparkSession, trial_stream: DataFrame, run_dir: str,

@@ -8,6 +8,7 @@ version, so a half-written one is never seen.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 class VersionedTable:
@@ -55,11 +56,19 @@ class VersionedTable:
     def read(self, version: int) -> DataFrame:
         return self.spark.read.parquet(self._path(version))
 
+    def all_versions(self, last: int | None = None) -> DataFrame | None:
+        """Every complete version (up to ``last``) stacked, for tables written as slices."""
+        done = [v for v in self.versions() if last is None or v <= last]
+        return self.spark.read.parquet(*[self._path(v) for v in done]) if done else None
 
-    def all_versions(self) -> DataFrame | None:
-        """Every complete version stacked (for tables written as per-batch slices)."""
+    def newest(self, key: str) -> DataFrame | None:
+        """The newest row of each ``key``, for tables whose versions hold only changed rows."""
         done = self.versions()
-        return self.spark.read.parquet(*[self._path(v) for v in done]) if done else None
+        if len(done) < 2:
+            return self.latest()
+        rows = self.spark.read.option("basePath", self.root).parquet(*map(self._path, done))
+        others = [c for c in rows.columns if c not in (key, "v")]
+        return rows.groupBy(key).agg(F.max_by(F.struct(*others), "v").alias("_row")).select(key, "_row.*")
 
 
 def exists(spark: SparkSession, path: str) -> bool:

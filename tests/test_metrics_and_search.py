@@ -56,7 +56,7 @@ def test_early_stopping_matches_brute_force(spark):
     rnd = random.Random(7)
     rows, expect = [], {}
     for sid in range(1, 30):
-        losses = [rnd.choice([rnd.random(), rnd.random(), float("nan")]) for _ in range(rnd.randint(1, 40))]
+        losses = [rnd.choice([rnd.random(), rnd.random(), float("nan"), float("inf")]) for _ in range(rnd.randint(1, 40))]
         rows += [(sid, e, 0.0, v, T0) for e, v in enumerate(losses, start=1)]
         expect[sid] = early_stop_brute(losses, 10)
     df = spark.createDataFrame(rows, "search_id long, epoch int, train_loss double, val_loss double, "
