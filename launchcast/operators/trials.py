@@ -155,6 +155,21 @@ def stage2_grid(log: DataFrame, k: int = TOP_K) -> DataFrame:
     return grid_from_axes(refined_axes(log, k), ["search_id"])
 
 
+def open_trials(log: DataFrame, k: int = TOP_K) -> DataFrame:
+    """The stage-2 trials that each search has planned but not logged, as the next ones to run.
+
+    Diverged trials count as logged. Numbers go on from the search's last logged stage-2 trial, in
+    the grid's order.
+    """
+    logged = log.where(F.col("stage") == 2)
+    last = logged.groupBy("search_id").agg(F.max("trial").alias("_last"))
+    planned = stage2_grid(log, k).join(logged.select("search_id", *PARAMETERS), ["search_id", *PARAMETERS], "left_anti")
+    order = Window.partitionBy("search_id").orderBy("trial")
+    number = F.coalesce("_last", F.lit(0)) + F.row_number().over(order)
+    return planned.join(last, "search_id", "left").select(
+        "search_id", F.lit(2).alias("stage"), number.cast("int").alias("trial"), *PARAMETERS)
+
+
 def grid_summary(log: DataFrame, k: int = TOP_K) -> DataFrame:
     """Per search and parameter the sorted stage-2 values as JSON text and their count."""
     axes = refined_axes(log, k)
