@@ -4,20 +4,23 @@ Every string of ``LENGTH`` bytes is represented by one short gram inside it, pic
 content, so equal strings have equal grams. Stretches of text are dealt out by their gram:
 
 * a stretch that occurs again as a whole is settled by a 128-bit digest of all its bytes,
-* stretches that share a gram but differ, as at the edges of a copied passage, are compared
-  byte by byte. Their suffixes are sorted, and the Burrows-Wheeler transform is extended
-  backward breadth first: intervals of suffixes with a common prefix of one length give
-  those of the next, until only suffixes with the minimum length in common stay together,
-* where very many differing stretches share a gram, as around a line that most documents have,
-  each string of ``LENGTH`` bytes in them is dealt out by its own digest and settled like a
-  whole stretch. Equal strings have equal digests, so no block to sort grows with the corpus.
-
-So texts are sorted only where something repeats, in blocks of bounded size.
+* stretches that share a gram but differ, as at the edges of a copied passage, are parted by where their
+  strings hold the gram. Strings of one part have most of their bytes in common: its core. Parts are
+  dealt out by their cores, once for wide parts and once for narrow ones. Those whose core does not
+  recur are dropped, and those that recur as a whole are settled as above,
+* what remains are narrow parts with equal cores whose outermost bytes differ. Their suffixes are
+  sorted, and the Burrows-Wheeler transform is extended backward breadth first: intervals of
+  suffixes with a common prefix of one length give those of the next, until only suffixes with
+  the minimum length in common stay together.
+
+Different parts with one core of ``LENGTH`` - 1 bytes differ in a byte at either end, so there are at most 65,536
+of them, however often the core occurs. No block to sort grows with the corpus.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from hashlib import blake2b
 
 import numpy as np
@@ -33,8 +36,8 @@ from launchcast.sources.tables import read_table
 
 #: Bytes that must repeat, and bytes of the gram that represents them.
 LENGTH, GRAM = 100, 32
-#: Differing stretches with one gram that are still compared by sorting their suffixes.
-CROWD = 1_000
+#: Strings in a wide and in a narrow part of a stretch.
+WIDTHS = (10, 2)
 #: Bytes handled at once when grams are picked.
 PIECE = 1_000_000
 _BYTE_VALUES = np.random.default_rng(2024).integers(0, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -64,11 +67,11 @@ def stretches(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, ...]:
     """Runs of neighbouring strings of ``LENGTH`` bytes that share a representative gram.
 
     ``data`` holds texts end to end, ``starts`` their first bytes and the end. Returns for each
-    run its first byte, its length in bytes, its gram and a digest of all its bytes.
+    run its first byte, its length in bytes, its gram, a digest of all its bytes and where the gram starts in it.
     """
     none = np.empty(0, np.int64)
     if len(data) < LENGTH:
-        return none, none, none, none.reshape(0, 2)
+        return none, none, none, none.reshape(0, 2), none
     with np.errstate(over="ignore"):
         prints, size, step = _BYTE_VALUES[data], 1, 0
         while size < GRAM:
@@ -83,12 +86,12 @@ def stretches(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, ...]:
         np.add.at(inside, starts[1:][long] - LENGTH + 1, -1)
         at = np.flatnonzero(np.cumsum(inside)[:len(lowest)])
         if not len(at):
-            return none, none, none, none.reshape(0, 2)
+            return none, none, none, none.reshape(0, 2), none
         change = np.flatnonzero(np.diff(lowest[at])) + 1
         first, last = at[np.r_[0, change]], at[np.r_[change - 1, len(at) - 1]]
         length = last - first + LENGTH
-        gram = grams[(lowest[first] & ((np.uint64(1) << bits) - np.uint64(1))).astype(np.int64)]
-    return first, length, gram.view(np.int64), _digests(data.tobytes(), first, length)
+        place = (lowest[first] & ((np.uint64(1) << bits) - np.uint64(1))).astype(np.int64)
+    return first, length, grams[place].view(np.int64), _digests(data.tobytes(), first, length), place - first
 
 
 def _pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -115,20 +118,24 @@ def _pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _picked(held: list[tuple[int, int, pa.Buffer]]) -> pa.RecordBatch:
     doc_ids, offsets, parts = zip(*held)
     starts = np.cumsum([0, *(part.size for part in parts)])
-    at, length, gram, whole = stretches(np.frombuffer(b"".join(parts), np.uint8), starts)
+    at, length, gram, whole, place = stretches(np.frombuffer(b"".join(parts), np.uint8), starts)
     of = np.searchsorted(starts, at, side="right") - 1
-    return _dealt(np.array(doc_ids, np.int64)[of], at - starts[of] + np.array(offsets, np.int64)[of], length, gram, whole)
+    return _dealt(np.array(doc_ids, np.int64)[of], at - starts[of] + np.array(offsets, np.int64)[of], length, gram, whole, place)
 
 
-def _dealt(doc_id: np.ndarray, first: np.ndarray, length: np.ndarray, gram: np.ndarray, whole: np.ndarray) -> pa.RecordBatch:
+def _dealt(doc_id: np.ndarray, first: np.ndarray, length: np.ndarray, gram: np.ndarray, whole: np.ndarray,
+           place: np.ndarray, texts: list[bytes] | None = None) -> pa.RecordBatch:
     """Stretches with the key by which they are dealt out; those known to repeat are spread evenly."""
     high, low = whole.T
     order = np.lexsort((first, doc_id, low, high, gram))
-    doc_id, first, length, gram, high, low = (column[order] for column in (doc_id, first, length, gram, high, low))
+    doc_id, first, length, gram, high, low, place = (column[order] for column in (doc_id, first, length, gram, high, low, place))
     later = _repeats_earlier(_leads(gram, high, low), doc_id, first)
-    return pa.record_batch({
+    dealt = pa.record_batch({
         "gram": np.where(later, doc_id ^ order << 32, gram), "high": np.where(later, 0, high), "low": np.where(later, 0, low),
-        "doc_id": doc_id, "first": first.astype(np.int32), "length": length.astype(np.int32), "later": pa.array(later)})
+        "doc_id": doc_id, "first": first.astype(np.int32), "length": length.astype(np.int32), "place": place.astype(np.int32), "later": pa.array(later)})
+    if texts is None:
+        return dealt
+    return dealt.append_column("bytes", pa.array([None if known else texts[i] for i, known in zip(order.tolist(), later.tolist())], pa.binary()))
 
 
 def _leads(*keys: np.ndarray) -> np.ndarray:
@@ -149,43 +156,46 @@ def _repeats_earlier(leads: np.ndarray, doc_id: np.ndarray, first: np.ndarray) -
     return (doc_id != doc_id[earliest]) | (first != first[earliest])
 
 
-def _settle(crowd: int):
-    """Stretches that repeat an earlier one whole (``gram`` null), and those still to compare.
+def _settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Stretches that repeat an earlier one whole (``gram`` null), and those still to compare."""
+    for table in whole_groups(batches, "gram"):
+        known = table.filter(table["later"])
+        table = table.filter(pc.invert(table["later"]))
+        gram, high, low, doc_id, first = (table[name].to_numpy() for name in ("gram", "high", "low", "doc_id", "first"))
+        leads = _leads(gram, high, low)
+        later = _repeats_earlier(leads, doc_id, first)
+        group = np.cumsum(_leads(gram)) - 1
+        differing = np.bincount(group, weights=leads)[group]
+        kept = np.flatnonzero(later | leads & (differing > 1))
+        for rows, grams in ((known, pa.nulls(len(known), pa.int64())), (table.take(kept), pa.array(gram[kept], mask=later[kept]))):
+            found = rows.drop_columns(["gram", "high", "low", "later"]).append_column("gram", grams)
+            yield from found.combine_chunks().to_batches()
 
-    ``crowded`` are those that share their gram with more than ``crowd`` different ones.
+
+def _part(width: int):
+    """Stretches parted into runs of strings that hold the gram at ``width`` neighbouring places, dealt out by core.
+
+    Whatever the stretch, equal strings have the gram at one place, and so come into parts with equal cores.
     """
-    def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in whole_groups(batches, "gram"):
-            known = table.filter(table["later"])
-            table = table.filter(pc.invert(table["later"]))
-            gram, high, low, doc_id, first = (table[name].to_numpy() for name in ("gram", "high", "low", "doc_id", "first"))
-            leads = _leads(gram, high, low)
-            later = _repeats_earlier(leads, doc_id, first)
-            group = np.cumsum(_leads(gram)) - 1
-            differing = np.bincount(group, weights=leads)[group]
-            kept = np.flatnonzero(later | leads & (differing > 1))
-            for rows, grams, crowded in (
-                (known, pa.nulls(len(known), pa.int64()), np.zeros(len(known), bool)),
-                (table.take(kept), pa.array(gram[kept], mask=later[kept]), differing[kept] > crowd),
-            ):
-                found = rows.select(["doc_id", "first", "length"]).append_column("gram", grams)
-                yield from found.append_column("crowded", pa.array(crowded)).combine_chunks().to_batches()
-
-    return settle
-
-
-def _strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Every string of ``LENGTH`` bytes in the given stretches, dealt out by its digest."""
-    for batch in batches:
-        for start in range(0, batch.num_rows, 5_000):
-            part = batch.slice(start, 5_000)
-            sizes = pc.binary_length(part.column("bytes")).to_numpy().astype(np.int64)
-            count = np.maximum(sizes - LENGTH + 1, 0)
-            of = np.repeat(np.arange(len(sizes)), count)
-            offset = np.arange(len(of)) - (np.cumsum(count) - count)[of]
-            length = np.full(len(of), LENGTH)
-            whole = _digests(b"".join(part.column("bytes").to_pylist()), (np.cumsum(sizes) - sizes)[of] + offset, length)
-            yield _dealt(part.column("doc_id").to_numpy()[of], part.column("first").to_numpy()[of] + offset, length, whole[:, 0], whole)
+    def part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, 5_000):
+                rows = batch.slice(start, 5_000)
+                size, place, doc_id, first = (values.astype(np.int64) for values in (
+                    pc.binary_length(rows.column("bytes")).to_numpy(), *(rows.column(name).to_numpy() for name in ("place", "doc_id", "first"))))
+                least = place - (size - LENGTH)  # of the last string; the first has the gram at ``place``
+                count = place // width - least // width + 1
+                of = np.repeat(np.arange(len(size)), count)
+                low = (least // width)[of] * width + (np.arange(len(of)) - (np.cumsum(count) - count)[of]) * width
+                begin = place[of] - np.minimum(place[of], low + width - 1)
+                length = place[of] - np.maximum(least[of], low) - begin + LENGTH
+                data, offset = b"".join(rows.column("bytes").to_pylist()), (np.cumsum(size) - size)[of]
+                core = _digests(data, offset + place[of] - low, np.full(len(of), LENGTH - width + 1))[:, 0]
+                whole = _digests(data, offset + begin, length)
+                texts = [data[a:b] for a, b in zip((offset + begin).tolist(), (offset + begin + length).tolist())]
+                yield _dealt(doc_id[of], first[of] + begin, length, core, whole, place[of] - begin, texts)
+
+    return part
 
 
 def suffix_order(data: np.ndarray, length: int) -> np.ndarray:
@@ -249,37 +259,34 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                "length": (high - low + LENGTH - 1).astype(np.int32)})
 
 
-def repeated_stretches(docs: DataFrame, crowd: int = CROWD) -> DataFrame:
+def repeated_stretches(docs: DataFrame) -> DataFrame:
     """Parts of texts covered by strings of ``LENGTH`` bytes that also start earlier.
 
     Earlier means in a document with a smaller ``doc_id``, or further ahead in the same one.
-    Returns ``doc_id``, ``first`` (byte) and ``length``; parts may overlap. ``crowd`` decides how
-    stretches are compared, not what is found.
+    Returns ``doc_id``, ``first`` (byte) and ``length``; parts may overlap.
     """
     spark = docs.sparkSession
     root = work_dir(spark, "repeats")
     texts = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select("doc_id", "text")
     span = "doc_id long, first int, length int"
-    dealt = f"gram long, high long, low long, {span}, later boolean"
+    dealt = f"gram long, high long, low long, {span}, place int, later boolean"
 
-    def settled_of(rows: DataFrame) -> DataFrame:
+    def settle(rows: DataFrame, name: str, more: str = "") -> DataFrame:
         rows = rows.repartition("gram").sortWithinPartitions("gram", "high", "low", "doc_id", "first")
-        return rows.mapInArrow(_settle(crowd), span + ", gram long, crowded boolean")
+        rows.mapInArrow(_settle, f"{span}, place int{more}, gram long").write.parquet(f"{root}/{name}")
+        return spark.read.parquet(f"{root}/{name}")
 
-    settled_of(texts.mapInArrow(_pick, dealt)).write.parquet(f"{root}/settled")
-    settled = spark.read.parquet(f"{root}/settled")
-    open_parts = settled.where("gram IS NOT NULL").groupBy("doc_id").agg(
-        F.collect_list(F.struct("gram", "crowded", "first", "length")).alias("parts"))
+    settled = [settle(texts.mapInArrow(_pick, dealt), "stretches")]
+    open_parts = settled[0].where("gram IS NOT NULL").groupBy("doc_id").agg(F.collect_list(F.struct("place", "first", "length")).alias("parts"))
     cut = F.transform("parts", lambda p: F.struct(
-        p["gram"].alias("gram"), p["crowded"].alias("crowded"), p["first"].alias("first"),
-        F.substring(F.col("text").cast("binary"), p["first"] + 1, p["length"]).alias("bytes")))
-    texts.join(open_parts, "doc_id").select("doc_id", F.explode(cut).alias("part")).select("doc_id", "part.*").write.parquet(f"{root}/open")
-    parts = spark.read.parquet(f"{root}/open")
-    (parts.where("NOT crowded").drop("crowded").repartition("gram").sortWithinPartitions("gram")
-     .mapInArrow(_compare, span).write.parquet(f"{root}/compared"))
-    settled_of(parts.where("crowded").mapInArrow(_strings, dealt)).where("gram IS NULL").select("doc_id", "first", "length").write.parquet(f"{root}/strings")
-    found = settled.where("gram IS NULL").select("doc_id", "first", "length")
-    return found.union(spark.read.parquet(f"{root}/compared", f"{root}/strings"))
+        p["place"].alias("place"), p["first"].alias("first"), F.substring(F.col("text").cast("binary"), p["first"] + 1, p["length"]).alias("bytes")))
+    parts = texts.join(open_parts, "doc_id").select("doc_id", F.explode(cut).alias("part")).select("doc_id", "part.*")
+    for width in WIDTHS:
+        settled.append(settle(parts.mapInArrow(_part(width), f"{dealt}, bytes binary"), f"parts_{width}", ", bytes binary"))
+        parts = settled[-1].where("gram IS NOT NULL")
+    parts.select("gram", "doc_id", "first", "bytes").repartition("gram").sortWithinPartitions("gram").mapInArrow(_compare, span).write.parquet(f"{root}/compared")
+    found = [step.where("gram IS NULL").select("doc_id", "first", "length") for step in settled]
+    return reduce(DataFrame.union, found, spark.read.parquet(f"{root}/compared"))
 
 
 def _cut(text: str, first: np.ndarray | None, length: np.ndarray | None) -> tuple[bytes, int, int]:
@@ -295,7 +302,7 @@ def _cut(text: str, first: np.ndarray | None, length: np.ndarray | None) -> tupl
     return kept, len(data) - len(kept), len(start)
 
 
-def remove_repeats(docs: DataFrame, crowd: int = CROWD) -> DataFrame:
+def remove_repeats(docs: DataFrame) -> DataFrame:
     """``docs`` with ``kept`` (remaining bytes), ``n_removed`` (bytes) and ``n_spans`` (stretches cut).
 
     The first occurrence of a passage stays. A null text is an empty one. Rows that repeat
@@ -304,7 +311,7 @@ def remove_repeats(docs: DataFrame, crowd: int = CROWD) -> DataFrame:
     without ``doc_id`` stays whole and is not compared. Columns of ``docs`` with one of the three
     names are replaced; cuts may split a multi-byte character.
     """
-    parts = repeated_stretches(docs, crowd).groupBy("doc_id").agg(
+    parts = repeated_stretches(docs).groupBy("doc_id").agg(
         F.collect_list(F.struct("first", "length")).alias("_parts"))
 
     @F.pandas_udf("kept binary, n_removed long, n_spans long")
@@ -317,9 +324,9 @@ def remove_repeats(docs: DataFrame, crowd: int = CROWD) -> DataFrame:
     return docs.join(parts, "doc_id", "left").withColumn("_cut", kept).select(*docs.columns, "_cut.*")
 
 
-def repeats_report(docs: DataFrame, crowd: int = CROWD) -> DataFrame:
+def repeats_report(docs: DataFrame) -> DataFrame:
     """Per document ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` and ``kept_sha256``."""
-    return remove_repeats(docs.select("doc_id", "text"), crowd).select(
+    return remove_repeats(docs.select("doc_id", "text")).select(
         "doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), "n_removed", "n_spans",
         F.sha2("kept", 256).alias("kept_sha256"))
 

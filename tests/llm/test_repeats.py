@@ -4,9 +4,8 @@ import hashlib
 import random
 
 import numpy as np
-import pytest
 
-from launchcast.llm.repeats import CROWD, LENGTH, common_prefix_classes, remove_repeats, repeats_report, stretches
+from launchcast.llm.repeats import LENGTH, PIECE, common_prefix_classes, remove_repeats, repeats_report, stretches
 
 
 def slow_report(texts):
@@ -45,11 +44,10 @@ def corpus():
     return dict(zip(order, texts))
 
 
-@pytest.mark.parametrize("crowd", [CROWD, 3])
-def test_report_equals_a_table_of_all_strings(spark, crowd):
+def test_report_equals_a_table_of_all_strings(spark):
     texts = corpus()
     rows = [(i, t, b"") for i, t in texts.items()]
-    found = {r.doc_id: tuple(r)[1:] for r in repeats_report(spark.createDataFrame(rows, "doc_id long, text string, kept binary"), crowd).collect()}
+    found = {r.doc_id: tuple(r)[1:] for r in repeats_report(spark.createDataFrame(rows, "doc_id long, text string, kept binary")).collect()}
     assert found == slow_report(texts)
 
 
@@ -83,5 +81,15 @@ def test_a_common_line_between_different_texts(spark):
     texts = {i: "".join(rng.choices("ijklmnop", k=80)) + line + "".join(rng.choices("ijklmnop", k=80)) for i in range(60)}
     texts[60] = texts[3][20:200]
     docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
-    found = {r.doc_id: tuple(r)[1:] for r in repeats_report(docs, crowd=10).collect()}
+    found = {r.doc_id: tuple(r)[1:] for r in repeats_report(docs).collect()}
     assert found == slow_report(texts)
+
+
+def test_texts_longer_than_a_piece(spark):
+    rng = random.Random(11)
+    draw = lambda n: "".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=n))
+    passage, start, end = draw(300), draw(PIECE - 150), draw(700)
+    texts = {1: passage, 2: start + passage + end, 3: end[100:]}  # the border of two pieces cuts the passage
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    found = {r.doc_id: (r.n_removed, r.n_spans) for r in repeats_report(docs).collect()}
+    assert found == {1: (0, 0), 2: (300, 1), 3: (600, 1)}
