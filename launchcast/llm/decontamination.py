@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 from launchcast.llm.postings import Segment, build_index, read_segments, text_words
 from launchcast.sources.tables import read_table
 
+#: A word: letters and digits of ASCII, and all characters beyond it.
+WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+
 
 def benchmark_blocks(benchmark: DataFrame, block_words: int) -> Iterator[list[tuple[int, list[bytes]]]]:
     """Items (id, words) in blocks of about ``block_words`` words; at least one block."""
@@ -79,6 +82,11 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10,
     ).drop("segment", "place")
 
 
+def telling_items(benchmark: DataFrame, window: int = 10) -> DataFrame:
+    """Items of at least ``window`` words. Shorter ones, such as a lone name, occur in texts by chance."""
+    return benchmark.where(F.regexp_count("text", F.lit(WORD)) >= window)
+
+
 def contamination_report(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
     """How much of each document a benchmark covers.
 

@@ -22,6 +22,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from functools import reduce
 from hashlib import blake2b
+from itertools import repeat
 
 import numpy as np
 import pandas as pd
@@ -289,8 +290,11 @@ def repeated_stretches(docs: DataFrame) -> DataFrame:
     return reduce(DataFrame.union, found, spark.read.parquet(f"{root}/compared"))
 
 
-def _cut(text: str, first: np.ndarray | None, length: np.ndarray | None) -> tuple[bytes, int, int]:
-    """Remaining bytes, bytes removed, and stretches removed once overlapping parts are merged."""
+def _cut(text: str, first: np.ndarray | None, length: np.ndarray | None, characters: bool) -> tuple[bytes, int, int]:
+    """Remaining bytes, bytes removed, and stretches removed once overlapping parts are merged.
+
+    With ``characters``, a character that a cut would split goes as a whole.
+    """
     data = text.encode("utf-8")
     if first is None or not len(first):
         return data, 0, 0
@@ -298,25 +302,31 @@ def _cut(text: str, first: np.ndarray | None, length: np.ndarray | None) -> tupl
     start, end = first[order], np.maximum.accumulate(first[order] + length[order])
     gap = np.flatnonzero(start[1:] > end[:-1])
     start, end = start[np.r_[0, gap + 1]], np.minimum(end[np.r_[gap, len(end) - 1]], len(data))
+    if characters:
+        inner = lambda at: at < len(data) and data[at] & 0xC0 == 0x80
+        for i, (a, b) in enumerate(zip(start.tolist(), end.tolist())):
+            start[i] -= next(n for n in range(4) if not inner(a - n))
+            end[i] += next(n for n in range(4) if not inner(b + n))
+        start[1:] = np.maximum(start[1:], end[:-1])
     kept = b"".join(data[a:b] for a, b in zip([0, *end], [*start, len(data)]))
     return kept, len(data) - len(kept), len(start)
 
 
-def remove_repeats(docs: DataFrame) -> DataFrame:
+def remove_repeats(docs: DataFrame, characters: bool = False) -> DataFrame:
     """``docs`` with ``kept`` (remaining bytes), ``n_removed`` (bytes) and ``n_spans`` (stretches cut).
 
     The first occurrence of a passage stays. A null text is an empty one. Rows that repeat
     both ``doc_id`` and text are one document and all keep what it keeps; where different
     texts share a ``doc_id``, each loses the bytes at the places found in any of them. A row
     without ``doc_id`` stays whole and is not compared. Columns of ``docs`` with one of the three
-    names are replaced; cuts may split a multi-byte character.
+    names are replaced. Cuts may split a multi-byte character; with ``characters`` its other bytes go too.
     """
     parts = repeated_stretches(docs).groupBy("doc_id").agg(
         F.collect_list(F.struct("first", "length")).alias("_parts"))
 
     @F.pandas_udf("kept binary, n_removed long, n_spans long")
     def without(texts: pd.Series, firsts: pd.Series, lengths: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame(map(_cut, texts, firsts, lengths), columns=["kept", "n_removed", "n_spans"])
+        return pd.DataFrame(map(_cut, texts, firsts, lengths, repeat(characters)), columns=["kept", "n_removed", "n_spans"])
 
     # Declared nondeterministic so that a filter on its results does not make Spark cut every text twice.
     kept = without.asNondeterministic()(F.coalesce("text", F.lit("")), F.col("_parts.first"), F.col("_parts.length"))

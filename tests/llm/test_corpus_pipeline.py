@@ -46,3 +46,22 @@ def test_documents_take_the_language_found(spark, tmp_path):
     assert kept.columns == docs.columns
     assert {r.doc_id: r.lang for r in kept.collect()} == {i: "en" if i % 2 else "de" for i in range(41)}
     assert kept._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+
+
+def test_short_benchmark_items_delete_nothing(spark, tmp_path):
+    item = "one two three four five six seven eight nine ten"
+    spark.createDataFrame([(1, "Paris"), (2, item), (3, None), (4, "nine words " * 4 + "here")], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    texts = ["Paris is a city. " * 10, f"So: {item}!", "nine words nine words nine words nine words here", None]
+    docs = spark.createDataFrame([(i, t, "en", "s", 9) for i, t in enumerate(texts)], "doc_id long, text string, lang string, source string, n_chars long")
+    assert {r.doc_id for r in dict(STAGES)["benchmark leaks"](spark, docs, str(tmp_path)).collect()} == {0, 2, 3}
+
+
+def test_a_cut_spares_replacement_characters(spark, tmp_path):
+    passage = "é".join(f"word{i}" for i in range(40))
+    texts = [passage, f"bad \ufffd char ü{passage[3:]}ü here", "é" + passage.encode()[200:].decode("utf-8", "ignore") + "€"]
+    docs = spark.createDataFrame([(i, t, "en", "s", len(t)) for i, t in enumerate(texts)], "doc_id long, text string, lang string, source string, n_chars long")
+    kept = {r.doc_id: r for r in dict(STAGES)["repeated passages"](spark, docs, str(tmp_path)).collect()}
+    assert kept[0].text == passage
+    assert kept[1].text == "bad \ufffd char üü here"
+    assert kept[2].text in ("€", "é€")
+    assert all(r.n_chars == len(r.text) for r in kept.values())
