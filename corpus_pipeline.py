@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from launchcast.llm.bpe_codec import encode_documents
-from launchcast.llm.decontamination import contamination_report
+from launchcast.llm.decontamination import contamination_report, telling_items
 from launchcast.llm.language_id import UNDETERMINED, fit_classifier, language_column
 from launchcast.llm.repeats import remove_repeats
 from launchcast.llm.simhash import near_duplicates
@@ -36,19 +36,18 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: st
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cuts long passages that an earlier document has, and drops documents left without text.
 
-    Bytes of characters that a cut splits go too; ``n_chars`` follows the new text.
+    Characters that a cut would split go too; ``n_chars`` follows the new text.
     """
-    rest = F.regexp_replace(F.make_valid_utf8(F.col("kept").cast("string")), "�", "")
-    text = F.when(F.col("n_removed") > 0, rest).otherwise(F.col("text"))
+    text = F.when(F.col("n_removed") > 0, F.col("kept").cast("string")).otherwise(F.col("text"))
     return (
-        remove_repeats(docs).withColumn("text", text).where("n_removed = 0 OR trim(text) != ''")
+        remove_repeats(docs, characters=True).withColumn("text", text).where("n_removed = 0 OR trim(text) != ''")
         .withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
     )
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drops documents that hold passages of the stored benchmark."""
-    leaks = contamination_report(docs, read_table(spark, folder, "benchmark")).where("contaminated").select("doc_id").distinct()
+    """Drops documents that hold ten words in a row of the stored benchmark; shorter items are no sign of a leak."""
+    leaks = contamination_report(docs, telling_items(read_table(spark, folder, "benchmark"))).where("contaminated").select("doc_id").distinct()
     return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
 
 
