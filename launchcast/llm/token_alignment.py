@@ -23,6 +23,7 @@ import numpy as np
 import pyarrow as pa
 import sentencepiece
 import tokenizers
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -34,7 +35,7 @@ from launchcast.sources.tables import read_table
 #: Words with the white space before them. No vocabulary joins a word to a space or line feed after it.
 WORDS = re.compile(r"\s*\S+(?:[^\S \n]\s*\S+)*(?:[^\S \n]\s*\Z)?|\s+\Z")
 #: Bytes of text in a block, and words whose alignment a Python worker remembers.
-BLOCK, REMEMBERED = 4_000_000, 300_000
+BLOCK, REMEMBERED = 1_000_000, 100_000
 #: A link is stored as one number: the first id times this, plus the second.
 SIDE = 1 << 32
 
@@ -56,6 +57,14 @@ def _distinct(values: np.ndarray) -> np.ndarray:
     return values[np.diff(values, prepend=-1) > 0]
 
 
+def _packed(numbers: np.ndarray) -> bytes:
+    return zstandard.compress(numbers.astype("<i4").tobytes(), 1)
+
+
+def _unpacked(data: pa.Buffer) -> np.ndarray:
+    return np.frombuffer(zstandard.decompress(data), "<i4").astype(np.int64)
+
+
 def common_cuts(first: Iterable[int], second: Iterable[int]) -> tuple[np.ndarray, np.ndarray]:
     """Where to cut both sequences: after these many tokens of each, the same bytes are covered.
 
@@ -141,7 +150,7 @@ class Aligner:
         return True
 
     def align(self, words: list[str]) -> dict[str, tuple | None]:
-        """For each word its token counts, number of groups, groups as text, and links.
+        """For each word its token counts, number of groups, groups as text, and links (8 bytes each).
 
         None stands for a word that one of the vocabularies alters.
         """
@@ -155,7 +164,7 @@ class Aligner:
         lengths = self.first_size[a], self.second_size[b]
         cuts = common_cuts(*(side.tolist() for side in lengths))
         i, j = group_links(*lengths, cuts)
-        links = (a[i] * SIDE + b[j]).tolist()
+        links = (a[i] * SIDE + b[j]).tobytes()
         # A group's tokens stand one side after the other, followed by a comma or what ends the side.
         text = np.empty(len(a) + len(b), object)
         for ids, cut, other, strings in ((a, cuts[0], np.r_[0, cuts[1]], self.first_text), (b, cuts[1], cuts[0], self.second_text)):
@@ -168,7 +177,7 @@ class Aligner:
         i = j = k = 0
         found = {}
         for word, (x, y, z) in zip(words, ends):
-            found[word] = x - i, y - j, z - k, "".join(text[i + j:x + y]), links[i + j - k:x + y - z]
+            found[word] = x - i, y - j, z - k, "".join(text[i + j:x + y]), links[8 * (i + j - k):8 * (x + y - z)]
             i, j, k = x, y, z
         return found
 
@@ -198,11 +207,11 @@ def align_block(aligner: Aligner, number: int, doc_ids: list, texts: list[str |
     broken = {i for i, found in enumerate(aligned) if found is None}
     if broken:
         split = [words if broken.isdisjoint(words) else [] for words in split]
-    n_a, n_b, n_groups, groups, links = zip(*(found or (0, 0, 0, "", []) for found in aligned)) if aligned else ([],) * 5
+    n_a, n_b, n_groups, groups, links = zip(*(found or (0, 0, 0, "", b"") for found in aligned)) if aligned else ([],) * 5
     size = np.array(list(map(len, split)), np.int64)
     words = np.array(list(chain.from_iterable(split)), np.int64)
-    link_size = np.array(list(map(len, links)), np.int64)
-    link, of = np.unique(np.array(list(chain.from_iterable(links)), np.int64), return_inverse=True)
+    link_size = np.array(list(map(len, links)), np.int64) // 8
+    link, of = np.unique(np.frombuffer(b"".join(links), np.int64), return_inverse=True)
     # Every distinct word of a document once, then every distinct link of these once.
     doc, word = np.divmod(_distinct(np.repeat(np.arange(len(size)), size) * (len(place) + 1) + words), len(place) + 1)
     held = _distinct(np.repeat(doc, link_size[word]) * (len(link) + 1) + of[_expand((np.cumsum(link_size) - link_size)[word], link_size[word])])
@@ -210,8 +219,8 @@ def align_block(aligner: Aligner, number: int, doc_ids: list, texts: list[str |
     digest = lambda each: hashlib.sha256("".join([groups[word] for word in each])[:-1].encode()).hexdigest() if each else ""
     return {
         "block": [number], "doc_id": [doc_ids], "n_a": [per_doc(n_a)], "n_b": [per_doc(n_b)], "n_groups": [per_doc(n_groups)],
-        "groups_sha256": [list(map(digest, split))], "sizes": [size.astype("<i4").tobytes()], "words": [words.astype("<i4").tobytes()],
-        "word_sizes": [link_size.astype("<i4").tobytes()], "word_links": [of.astype("<i4").tobytes()], "link": [link],
+        "groups_sha256": [list(map(digest, split))], "sizes": [_packed(size)], "words": [_packed(words)],
+        "word_sizes": [_packed(link_size)], "word_links": [_packed(of)], "link": [link],
         "docs": [np.bincount(held % (len(link) + 1), minlength=len(link))]}
 
 
@@ -239,10 +248,9 @@ def _weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for i in range(batch.num_rows):
             row = batch.slice(i, 1)
-            array = lambda name: np.frombuffer(row.column(name)[0].as_buffer(), "<i4").astype(np.int64)
             told = row.column("told")[0].values.flatten()
             order = np.argsort(told[0].to_numpy())
-            size, words, word_sizes, of = map(array, ("sizes", "words", "word_sizes", "word_links"))
+            size, words, word_sizes, of = (_unpacked(row.column(name)[0].as_buffer()) for name in ("sizes", "words", "word_sizes", "word_links"))
             n_best, count_sum = (
                 _sum_runs(_sum_runs(values.to_numpy()[order][of], word_sizes)[words], size) for values in (told[2], told[1]))
             n_a, n_b, n_groups = (row.column(name)[0].values for name in ("n_a", "n_b", "n_groups"))
