@@ -110,16 +110,14 @@ def thresholds(sketches: DataFrame) -> DataFrame:
     return sketches.select("lang", "source", *columns)
 
 
-def rate_documents(docs: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
-    """``docs`` with their counts, shares, ``base_failed`` and ``kept``.
+def judge(measured: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+    """``measure``'s rows with ``kept``: whether a document lies inside all thresholds of its language and source.
 
-    ``kept`` is true for documents inside all thresholds of their language and source; ``earlier`` are
-    stored sketches that count towards these. Documents without language or source form groups of
-    their own. All rows stay, repeated ones included; filter by ``kept`` to clean a corpus. Columns
-    of ``docs`` that have the name of a result are replaced.
+    ``earlier`` are stored sketches that count towards the thresholds. Documents without language or
+    source form groups of their own.
     """
-    spark, path = docs.sparkSession, work_dir(docs.sparkSession, "quality")
-    measure(docs.drop("kept")).write.parquet(f"{path}/measured")
+    spark, path = measured.sparkSession, work_dir(measured.sparkSession, "quality")
+    measured.drop("kept").write.parquet(f"{path}/measured")
     measured = spark.read.parquet(f"{path}/measured")
     sketches = sketch_measures(measured)
     # Written, since sketches made anew for a lost task could differ slightly.
@@ -131,9 +129,18 @@ def rate_documents(docs: DataFrame, earlier: DataFrame | None = None) -> DataFra
     return measured.join(limits, same, "left").select(*map(measured.__getitem__, measured.columns), kept.alias("kept"))
 
 
+def rate_documents(docs: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+    """``docs`` with their counts, shares, ``base_failed`` and ``kept``; filter by ``kept`` to clean a corpus.
+
+    All rows stay, repeated ones included. Columns of ``docs`` that have the name of a result are
+    replaced. ``earlier`` is passed on to ``judge``.
+    """
+    return judge(measure(docs), earlier)
+
+
 def quality_report(docs: DataFrame) -> DataFrame:
     """Counts and verdict per document, without the texts."""
-    return rate_documents(docs.select("doc_id", "lang", "source", "text")).select(
+    return judge(measure(docs.select("doc_id", "lang", "source", "text")).drop("text")).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", *MEASURES)
 
 
