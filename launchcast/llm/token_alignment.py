@@ -13,6 +13,7 @@ each block's distinct links are exchanged, never a row for every token.
 from __future__ import annotations
 
 import hashlib
+import json
 import os
 import re
 from collections import defaultdict
@@ -22,13 +23,14 @@ from itertools import accumulate, chain, count
 import numpy as np
 import pyarrow as pa
 import sentencepiece
-import tokenizers
+import tiktoken
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from launchcast.llm.byte_pairs import byte_characters
+from launchcast.llm.token_counts import WORDS as SPLIT
 from launchcast.session import work_dir
 from launchcast.sources.tables import read_table
 
@@ -113,12 +115,16 @@ class Aligner:
 
     def __init__(self, vocabulary: str, model: bytes):
         self.stored = vocabulary, model
-        self.first = tokenizers.Tokenizer.from_str(vocabulary)
-        self.first.encode_special_tokens = True
-        self.second = sentencepiece.SentencePieceProcessor(model_proto=model)
+        stored = json.loads(vocabulary)
+        special = {token["content"] for token in stored["added_tokens"]}
         values = {character: byte for byte, character in byte_characters().items()}
-        tokens = map(self.first.id_to_token, range(self.first.get_vocab_size()))
-        self.first_bytes = [bytes(values[c] for c in token) if values.keys() >= set(token) else token.encode() for token in tokens]
+        ids = {bytes(values[c] for c in token): i for token, i in stored["model"]["vocab"].items() if token not in special}
+        # Ids follow the order of the merges, so they serve as merge ranks.
+        self.first = tiktoken.Encoding("byte level", pat_str=SPLIT, mergeable_ranks=ids, special_tokens={})
+        self.second = sentencepiece.SentencePieceProcessor(model_proto=model)
+        self.first_bytes = [b""] * (1 + max(ids.values()))
+        for token, i in ids.items():
+            self.first_bytes[i] = token
         self.second_bytes = [
             bytes([int(piece[3:-1], 16)]) if self.second.is_byte(i) else piece.replace("▁", " ").encode()
             for i, piece in enumerate(map(self.second.id_to_piece, range(self.second.get_piece_size())))]
@@ -133,7 +139,7 @@ class Aligner:
 
     def encode(self, words: list[str]) -> tuple[list[list[int]], list[list[int]]]:
         """Ids of each word under both vocabularies."""
-        first = [coded.ids for coded in self.first.encode_batch_fast(words, add_special_tokens=False)]
+        first = list(map(self.first.encode_ordinary, words))
         # The line feed keeps the model from adding a space to the word; its pieces are the first two.
         return first, [ids[2:] for ids in self.second.encode(["\n" + word for word in words], num_threads=1)]
 
