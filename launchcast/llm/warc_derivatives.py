@@ -13,53 +13,122 @@ import json
 import re
 import uuid
 import zlib
+from itertools import islice
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_UNSEEN = re.compile(r"<(script|style|template|noscript)\b.*?</\1\s*>|<!--.*?-->|<!doctype[^>]*>", re.I | re.S)
-_TITLE = re.compile(r"<title[^>]*>(.*?)</title\s*>", re.I | re.S)
-_LINK = re.compile(r"""<a\b[^>]*?\bhref\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>"']+))""", re.I)
-_BREAK = re.compile(r"</?(?:p|div|br|li|ul|ol|h[1-6]|tr|table|article|section|header|footer|nav|blockquote|pre|title)\b[^>]*>", re.I)
-_TAG = re.compile(r"</?[a-z][^>]*>", re.I)
-_CHARSET = re.compile(r"charset=[\"']?([\w-]+)", re.I)
+#: What starts a comment, another declaration, or a tag.
+_MARKUP = re.compile(r"<(?:(!--)|[!?]|(/?)([a-zA-Z][^\s/>]*))")
+#: The rest of a tag; a quoted value may hold ">". Nothing is read twice, so broken pages take no longer.
+_TAG_END = re.compile(r"""((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+'|(?!["'])))*+)>""")
+_ATTRIBUTE = re.compile(r"""([^\s=/>]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]*)))?""")
+#: Elements read as plain text up to their end tag, of which only the title is shown.
+_RAW = {name: re.compile(rf"</{name}(?=[\s/>])", re.I) for name in ("script", "style", "template", "noscript", "title")}
+_BLOCKS = set("p div br li ul ol h1 h2 h3 h4 h5 h6 tr table article section header footer nav blockquote pre title".split())
+_CHARSET = re.compile(r"charset\s*=\s*[\"']?([\w-]+)", re.I)
+#: Where a page may name its own character set: a meta tag within the first 1024 bytes.
+_META = re.compile(r"<meta[^>]*>", re.I)
+_META_BYTES = 1024
+
+
+def _joined_chunks(body: bytes) -> bytes:
+    """A chunked body put together; one that was stored whole, or is broken, stays as it came."""
+    parts, at = [], 0
+    while True:
+        end = body.find(b"\r\n", at, at + 200)
+        size = body[at:end].split(b";")[0].strip() if end >= 0 else b""
+        if not re.fullmatch(rb"[0-9a-fA-F]{1,15}", size):
+            return b"".join(parts) + body[at:]
+        length = int(size, 16)
+        if not length:
+            return b"".join(parts)
+        parts.append(body[end + 2:end + 2 + length])
+        at = end + 2 + length + 2
+        if at >= len(body):
+            return b"".join(parts)
+
+
+def _unpacked(body: bytes, encoding: str) -> bytes:
+    """A gzip or deflate body decompressed; a truncated or mislabelled one stays as it came."""
+    unpack = {"gzip": [gzip.decompress], "x-gzip": [gzip.decompress],
+              "deflate": [zlib.decompress, lambda packed: zlib.decompress(packed, -zlib.MAX_WBITS)]}
+    for way in unpack.get(encoding, []):
+        try:
+            return way(body)
+        except (OSError, EOFError, zlib.error):
+            pass
+    return body
 
 
 def split_response(message: bytes) -> tuple[str, dict[str, str], bytes]:
-    """Status line, headers (lower-case names) and decompressed body of an HTTP response."""
+    """Status line, headers (lower-case names) and decoded body of an HTTP response."""
     head, _, body = message.partition(b"\r\n\r\n")
     status, *lines = head.decode("latin-1").split("\r\n")
     headers = {name.strip().lower(): value.strip() for name, colon, value in (line.partition(":") for line in lines) if colon}
-    if headers.get("content-encoding", "").lower() == "gzip":
-        try:
-            body = gzip.decompress(body)
-        except (OSError, EOFError, zlib.error):
-            pass  # a truncated or mislabelled body is kept as it came
+    if headers.get("transfer-encoding", "").lower().endswith("chunked"):
+        body = _joined_chunks(body)
+    for encoding in reversed(headers.get("content-encoding", "").lower().split(",")):
+        body = _unpacked(body, encoding.strip())
     return status, headers, body
 
 
-def page_text(page: str) -> str:
-    """Visible text of a page, one line per block, white space collapsed."""
-    text = html.unescape(_TAG.sub("", _BREAK.sub("\n", _UNSEEN.sub("", page))))
-    return "\n".join(line for raw in text.split("\n") if (line := " ".join(raw.split())))
+def decoded_page(body: bytes, content_type: str) -> str:
+    """The page in the character set that its header names, else a meta tag, else UTF-8."""
+    named = _CHARSET.search(content_type)
+    if not named:
+        tags = _META.findall(body[:_META_BYTES].decode("latin-1"))
+        named = next(filter(None, map(_CHARSET.search, tags)), None)
+    try:
+        return body.decode(named[1] if named else "utf-8", "replace").encode("utf-8", "replace").decode("utf-8")
+    except (LookupError, UnicodeError):
+        return body.decode("utf-8", "replace")
+
+
+def read_page(page: str) -> tuple[str, str | None, list[str]]:
+    """Visible text, title and link targets of a page, read once from start to end.
+
+    The text has one line per block, with white space collapsed. As in a browser, a comment, script,
+    style or tag that never ends reaches to the end of the page.
+    """
+    pieces, title, links, at = [], None, [], 0
+    while markup := _MARKUP.search(page, at):
+        pieces.append(page[at:markup.start()])
+        comment, closing, name = markup.groups()
+        if name is None:
+            end = page.find("-->" if comment else ">", markup.start() + 2)
+            at = len(page) if end < 0 else end + (3 if comment else 1)
+            continue
+        tag, name = _TAG_END.match(page, markup.end()), name.lower()
+        if tag is None:
+            at = len(page)
+            break
+        at = tag.end()
+        if name in _BLOCKS:
+            pieces.append("\n")
+        if name == "a" and not closing:
+            values = (value for key, *value in _ATTRIBUTE.findall(tag[1]) if key.lower() == "href")
+            links += [html.unescape("".join(value)) for value in islice(values, 1)]
+        elif name in _RAW and not closing:
+            end = _RAW[name].search(page, at)
+            stop = end.start() if end else len(page)
+            if name == "title":
+                pieces.append(page[at:stop])
+                title = " ".join(html.unescape(page[at:stop]).split()) if title is None else title
+            at = stop
+    pieces.append(page[at:])
+    text = html.unescape("".join(pieces))
+    return "\n".join(line for raw in text.split("\n") if (line := " ".join(raw.split()))), title, links
 
 
 def derive(record_id: str, source: dict[str, str], message: bytes | None) -> tuple[str, str, str, str]:
     """Ids and blocks of the metadata and the conversion record of one response."""
     status, headers, body = split_response(message or b"")
-    named = _CHARSET.search(headers.get("content-type", ""))
-    try:
-        page = body.decode(named[1] if named else "utf-8", "replace")
-    except LookupError:
-        page = body.decode("utf-8", "replace")
-    seen = _UNSEEN.sub("", page)
-    title = _TITLE.search(seen)
-    summary = {"warc-headers": source, "http-status": status, "http-headers": headers,
-               "title": " ".join(html.unescape(title[1]).split()) if title else None,
-               "links": [html.unescape("".join(link)) for link in _LINK.findall(seen)]}
+    text, title, links = read_page(decoded_page(body, headers.get("content-type", "")))
+    summary = {"warc-headers": source, "http-status": status, "http-headers": headers, "title": title, "links": links}
     ids = (f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{record_id}#{kind}')}>" for kind in ("metadata", "conversion"))
-    return *ids, json.dumps(summary, ensure_ascii=False, sort_keys=True), page_text(page)
+    return *ids, json.dumps(summary, ensure_ascii=False, sort_keys=True), text
 
 
 def derivatives(records: DataFrame) -> DataFrame:

@@ -3,8 +3,12 @@
 import gzip
 import hashlib
 import json
+import time
+import zlib
 
-from launchcast.llm.warc_derivatives import derivatives, page_text
+import pytest
+
+from launchcast.llm.warc_derivatives import decoded_page, derivatives, read_page, split_response
 
 PAGE = """<!DOCTYPE html><title>A &amp; B</title><script>var t="<p>no</p>";</script><!-- <a href="/no">x</a> -->
 <p>One <b>bold</b>&nbsp;word<br>next <a class=x href='/a?b=1&amp;c=2'>link</a></p><p>1 < 2"""
@@ -38,4 +42,38 @@ def test_records_link_to_their_response(spark):
 
 def test_empty_and_long_pages(spark):
     assert derivatives(spark.createDataFrame([], "headers map<string,string>, content binary")).count() == 0
-    assert page_text("<p>x</p>" * 100_000) == "\n".join(["x"] * 100_000)
+    assert read_page("<p>x</p>" * 100_000)[0] == "\n".join(["x"] * 100_000)
+
+
+@pytest.mark.parametrize("piece", ["<script>", "<!--", "<title>", "<a ", '<a b="', "<a", "</title ", "<a href=", "<", "<! ", "<style></style "])
+def test_time_grows_with_the_page_alone(piece):
+    start = time.perf_counter()
+    read_page(piece * (1_000_000 // len(piece)))
+    assert time.perf_counter() - start < 5  # well under a second on an idle machine; quadratic work takes minutes
+
+
+@pytest.mark.parametrize("page, text, title, links", [
+    ('<a title="x>y" href="/1">t</a>', "t", None, ["/1"]),
+    ("seen<script>var a = '<p>no</p>'", "seen", None, []),
+    ("a<style>b</style >c<!-->d<!-- e", "acd", None, []),
+    ("<title>1 <b> 2</title><title>3</title>x", "1 <b> 2\n3\nx", "1 <b> 2", []),
+    ("<A data-href=/no HREF = '/a b' href=/c>k</A> 1 < 2 </3 &lt;p&gt;", "k 1 < 2 </3 <p>", None, ["/a b"]),
+    ("<a title=' href=/no'>n</a><p>it's</p>", "n\nit's", None, []),
+    ("", "", None, []),
+])
+def test_markup_is_read_as_browsers_do(page, text, title, links):
+    assert read_page(page) == (text, title, links)
+
+
+def test_bodies_are_decoded():
+    body = lambda head, data: split_response(b"HTTP/1.1 200 OK\r\n" + head + b"\r\n\r\n" + data)[2]
+    chunked = b"Transfer-Encoding: chunked"
+    assert body(chunked, b"5\r\nhello\r\n3;x=1\r\n a\n\r\n0\r\n\r\n") == b"hello a\n"
+    assert body(chunked, b"<p>stored whole</p>") == b"<p>stored whole</p>" and body(chunked, b"") == b""
+    assert body(chunked, b"9\r\ncut") == b"cut"
+    raw = zlib.compressobj(wbits=-15)
+    for packed in (zlib.compress(b"text"), raw.compress(b"text") + raw.flush()):
+        assert body(b"Content-Encoding: deflate", packed) == b"text"
+    assert decoded_page("<meta charset='latin-1'>é".encode("latin-1"), "text/html").endswith("é")
+    assert decoded_page("<meta charset='latin-1'>é".encode(), "text/html; charset=utf-8").endswith("é")
+    assert decoded_page(b"x", "a; charset=undefined") == "x"
