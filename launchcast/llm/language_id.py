@@ -44,8 +44,9 @@ class KernelClassifier:
         known = np.zeros((len(grams), len(self.codes)), np.float32)
         for row, codes in zip(known, grams):
             row[np.searchsorted(self.codes, codes[np.isin(codes, self.codes)])] = 1
-        self.landmarks = _unit(known[chosen])
-        kernel = (_unit(known) @ self.landmarks.T).astype(np.float64)
+        sizes = np.array([len(g) for g in grams])
+        self.landmarks = _unit(known[chosen], sizes[chosen])
+        kernel = (_unit(known, sizes) @ self.landmarks.T).astype(np.float64)
         target = np.where(np.array(labels)[:, None] == np.array(self.languages), 1.0, -1.0)
         within = kernel[chosen]
         normal = kernel.T @ kernel + ridge * len(grams) * within + 1e-6 * np.eye(len(chosen))
@@ -64,14 +65,20 @@ class KernelClassifier:
         for start in range(0, len(texts), block):
             part = texts[start:start + block]
             known = np.zeros((len(part), len(self.codes) + 1), np.float32)
-            for row, text in zip(known, part):
-                row[self._column[gram_codes(text)]] = 1
-            out.append(_unit(known[:, :-1]) @ self.landmarks.T @ self.weights)
+            strange = np.zeros(len(part))
+            for i, text in enumerate(part):
+                codes = gram_codes(text)
+                columns = self._column[codes]
+                known[i, columns] = 1
+                strange[i] = len(np.unique(codes[columns == len(self.codes)]))
+            known = known[:, :-1]
+            out.append(_unit(known, known.sum(axis=1) + strange) @ self.landmarks.T @ self.weights)
         return np.concatenate(out) if out else np.empty((0, len(self.languages)))
 
 
-def _unit(rows: np.ndarray) -> np.ndarray:
-    return rows / np.sqrt(np.maximum(rows.sum(axis=1, keepdims=True), 1))
+def _unit(rows: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Rows scaled by the number of distinct n-grams of each text, also those that no landmark has."""
+    return rows / np.sqrt(np.maximum(sizes, 1))[:, None].astype(np.float32)
 
 
 def fit_classifier(labelled: DataFrame, per_language: int = 300, landmarks: int = 32) -> KernelClassifier | None:

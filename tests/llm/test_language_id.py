@@ -2,7 +2,9 @@
 
 import random
 
-from launchcast.llm.language_id import identify_languages
+import numpy as np
+
+from launchcast.llm.language_id import KernelClassifier, gram_codes, identify_languages
 
 WORDS = {
     "en": "the and that with from this have were which their about would there".split(),
@@ -34,3 +36,20 @@ def test_without_labels_nothing_is_determined(spark):
     docs = spark.createDataFrame([(1, "some text", None)], "doc_id long, text string, lang string")
     assert [tuple(r) for r in identify_languages(docs).collect()] == [(1, False, "und", 0.0)]
     assert identify_languages(docs.limit(0)).count() == 0
+
+
+def test_scores_equal_plain_kernel_regression():
+    rng = random.Random(5)
+    labels = [lang for lang in WORDS for _ in range(20)]
+    sample = [" ".join(rng.choices(WORDS[lang], k=8)) for lang in labels]
+    asked = ["the and that", "日本語の文章です the", "ß", "über " * 300]
+    sets = lambda texts: [{b[i:i + n] for b in [t.lower().encode()] for n in (1, 2, 3) for i in range(len(b) - n + 1)} for t in texts]
+    kernel = lambda a, b: np.array([[len(x & y) / np.sqrt(len(x) * len(y)) for y in b] for x in a])
+    grams = sets(sample)
+    within = kernel(grams, grams)
+    target = np.where(np.array(labels)[:, None] == np.array(sorted(WORDS)), 1.0, -1.0)
+    weights = np.linalg.solve(within @ within + 1e-3 * len(labels) * within + 1e-6 * np.eye(len(labels)), within @ target)
+    model = KernelClassifier([np.unique(gram_codes(t)) for t in sample], labels, landmarks=20)
+    found = model.score(asked)
+    assert np.allclose(found, kernel(sets(asked), grams) @ weights, atol=0.02)
+    assert found[1].max() < found[0].max() - 0.3  # a text in a strange script is not English for one word
