@@ -10,7 +10,7 @@ from launchcast.operators import cleaning, evaluation, features, profile, window
 from launchcast.session import work_dir
 from launchcast.sources.csv import read_wide_csv, write_csv
 from launchcast.sources.tables import read_table
-from launchcast.spec import WINDOW_DAYS
+from launchcast.spec import SUMMARY_COLUMNS, WINDOW_DAYS
 
 log = logging.getLogger(__name__)
 
@@ -155,7 +155,9 @@ def weekend_share_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def summary_stats_job(spark: SparkSession, folder: str) -> DataFrame:
-    return profile.summary_stats(feature_table(chart_rows(spark, folder)))
+    path = work_dir(spark, "summary")
+    feature_table(chart_rows(spark, folder)).select(*SUMMARY_COLUMNS).write.parquet(path)
+    return profile.summary_stats(spark.read.parquet(path))
 
 
 def approx_summary_stats_job(spark: SparkSession, folder: str) -> DataFrame:
