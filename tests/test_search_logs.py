@@ -48,6 +48,17 @@ def test_the_deciding_parameter_is_most_important(spark):
     assert len(ranks) == 5 and ranks[0].parameter == "num_layers" and ranks[0].importance > 0.9
 
 
+def test_more_searches_take_no_more_jobs_to_explain(spark):
+    def jobs(searches):
+        rows = [(s, *logged(i, 100.0 * (i % 4), rate=0.001 * (i % 3 + 1), layers=i % 4 + 1)[1:]) for s in range(searches) for i in range(24)]
+        spark.sparkContext.setJobGroup(f"importance of {searches}", "")
+        ranks = parameter_importance(spark.createDataFrame(rows, LOG)).where("rank = 1").collect()
+        assert sorted((r.search_id, r.parameter) for r in ranks) == [(s, "num_layers") for s in range(searches)]
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"importance of {searches}"))
+
+    assert jobs(12) == jobs(2)
+
+
 def test_reports_are_replaced_not_doubled(spark, sf0001, tmp_path):
     tables = [read_table(spark, sf0001, t) for t in ("search_trials", "loss_history", "holdout_predictions")]
     first = [sorted(map(tuple, search.publish_search_reports(spark, *tables, str(tmp_path)).collect())) for _ in range(2)]
