@@ -65,6 +65,21 @@ def test_reports_are_replaced_not_doubled(spark, sf0001, tmp_path):
     assert first[0] == first[1] and len(first[0]) == 8
 
 
+def test_more_searches_take_no_more_jobs_to_publish(spark, tmp_path):
+    losses = spark.createDataFrame([(1, 1, 1.0, 2.0, T0)], "search_id long, epoch int, train_loss double, val_loss double, logged_at timestamp_ntz")
+    predictions = spark.createDataFrame([(1, "A1", "test", 10, 12.0)], "search_id long, movieCd string, split string, actual long, predicted double")
+
+    def jobs(searches):
+        rows = [(s, *logged(i, 100.0 * (i % 4), layers=i % 4 + 2)[1:]) for s in range(searches) for i in range(8)]
+        spark.sparkContext.setJobGroup(f"reports of {searches}", "")
+        reports = search.publish_search_reports(spark, spark.createDataFrame(rows, LOG), losses, predictions, str(tmp_path))
+        found = [(r.search_id, r.rows) for r in reports.where("report = 'parameter_importance'").collect()]
+        assert sorted(found) == [(s, 5) for s in range(searches)]
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"reports of {searches}"))
+
+    assert jobs(12) == jobs(2)
+
+
 def test_final_fit_is_saved_with_its_predictions(spark, sf0001, tmp_path):
     prepared = Prepared(spark, feature_table(chart_rows(spark, sf0001)))
     winner = spark.createDataFrame([(7, 1, 2, 4, 0.005, 1, 16, 0.0, 16)],
