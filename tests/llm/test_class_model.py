@@ -9,7 +9,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from launchcast.llm.class_model import exchange_clusters, score_documents
+from launchcast.llm.class_model import END, Clusters, Items, classify_words, exchange_clusters, score_documents, text_tokens
 
 WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 LEFT, RIGHT = [f"na{i}" for i in range(40)], [f"ve{i}" for i in range(40)]
@@ -60,3 +60,23 @@ def test_clusters_separate_words_by_context():
 
 def test_empty_table(spark):
     assert score_documents(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_rare_words_have_the_class_of_their_own_places(spark):
+    """Made-up rare words of two sorts that all end alike, so that only their neighbours part them."""
+    rng = random.Random(1)
+    rare = [[f"{sort}{i}zz" for i in range(300)] for sort in "lr"]
+    draw = lambda frequent, others: rng.choice(rng.choice([frequent, others]))
+    texts = [" ".join(f"{draw(LEFT[:5], rare[0])} {draw(RIGHT[:5], rare[1])}" for _ in range(40)) for _ in range(300)]
+    training = spark.createDataFrame([(t,) for t in texts], "text string")
+    items = Items([w.encode() for w in LEFT[:5] + RIGHT[:5]], [b"zz"])
+    pairs = np.zeros((items.size, items.size))
+    for text in texts:
+        own = [items.of(END), *(items.of(word) for word in text_tokens(text))]
+        np.add.at(pairs, (own[:-1], own[1:]), 1)
+    words = classify_words(training, spark.sparkContext.broadcast(Clusters(items, pairs, 4))).collect()
+    counts = Counter(t for text in texts for t in text_tokens(text))
+    assert {bytes(r.word): r.n for r in words} == counts
+    of = {bytes(r.word).decode(): r["class"] for r in words}
+    left, right = (Counter(of[w] for w in sort if w in of) for sort in rare)
+    assert sum((left & right).values()) < 0.1 * sum((left | right).values())
