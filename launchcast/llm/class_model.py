@@ -178,10 +178,11 @@ def _find_neighbours(clusters, bound: int = 1_000_000):
             n = np.bincount(item[1:], minlength=items.size)[:len(clustered)]
             yield pa.record_batch({"word": pa.array(clustered, pa.binary()), "n": n, "neighbours": pa.array([b""] * len(n), pa.binary())})
             at = np.flatnonzero(item >= len(clustered))
-            first: dict[bytes, int] = {}
-            word = np.fromiter((first.setdefault(tokens[i], len(first)) for i in at.tolist()), np.int64, len(at))
-            at = at[np.argsort(word, kind="stable")]
-            n = np.bincount(word, minlength=len(first))
+            first: dict[bytes, int] = {}  # words in the order of their first places
+            place = np.fromiter(map(first.setdefault, map(tokens.__getitem__, at.tolist()), range(len(at))), np.int64, len(at))
+            at = at[np.argsort(place, kind="stable")]
+            n = np.bincount(place, minlength=len(at))
+            n = n[n > 0]
             beside = np.stack([of[item[at - 1]], of[item[at + 1]]], axis=1).tobytes()
             ends = (2 * np.cumsum(n)).tolist()
             yield pa.record_batch({"word": pa.array(first, pa.binary()), "n": n,
@@ -216,7 +217,8 @@ def _choose_classes(clusters):
 def classify_words(training: DataFrame, clusters) -> DataFrame:
     """Every word of the training texts with its count ``n`` and its ``class``; ``clusters`` is broadcast."""
     found = training.mapInArrow(_find_neighbours(clusters), "word binary, n long, neighbours binary")
-    words = found.groupBy("word").agg(F.sum("n").alias("n"), F.listagg("neighbours").alias("neighbours")).where("n > 0")
+    # Few words repeat within a task's rows, so they are brought together before they are aggregated.
+    words = found.repartition("word").groupBy("word").agg(F.sum("n").alias("n"), F.listagg("neighbours").alias("neighbours")).where("n > 0")
     return words.mapInArrow(_choose_classes(clusters), "word binary, n long, class int")
 
 
